@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.functions import is_blank, parse_chart_file_name, safe_int, strip_text, uri_id
+from tunefold.plans import duckdb_text as _sql
 
 ROW_IDENTITY = ["file_name", "line_no", "loaded_at"]
 NUMBER_CELLS = ["rank", "streams", "peak_rank", "previous_rank", "weeks_on_chart"]
@@ -169,3 +170,63 @@ def write_chart_table(charts: DataFrame, path: str) -> None:
         .partitionBy("chart_date")
         .parquet(path)
     )
+
+
+# Reference statements (DuckDB) of what the chart queries return, used by the tests.
+
+LOAD_CHART_FILES_SQL = f"WITH {_sql.chart_fact_ctes()}\nSELECT * FROM charts"
+
+_P = _sql.FILE_PATTERN
+_ID = "file_name, line_no, loaded_at"
+
+CHART_ROWS_QUARANTINE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM chart_entries),
+x AS (
+  SELECT *, max(loaded_at) OVER (PARTITION BY file_name) AS _mx,
+         regexp_matches(file_name, '{_P}')
+           AND TRY_CAST(regexp_extract(file_name, '{_P}', 4) AS DATE) IS NOT NULL AS _ok
+  FROM d
+)
+SELECT {_ID}, 'bad_file_name' AS reason FROM x WHERE NOT _ok
+UNION ALL SELECT {_ID}, 'stale_load' FROM x WHERE _ok AND loaded_at < _mx
+UNION ALL SELECT {_ID}, 'bad_number' FROM x WHERE _ok AND (
+  {' OR '.join(f"(NOT {_sql.is_blank(c)} AND {_sql.safe_int(c)} IS NULL)" for c in NUMBER_CELLS)})
+UNION ALL SELECT {_ID}, 'missing_number' FROM x WHERE _ok AND {_sql.is_blank('rank')}
+UNION ALL SELECT {_ID}, 'blank_uri' FROM x WHERE _ok AND {_sql.is_blank('uri')}
+"""
+
+CHART_FILE_AUDIT_SQL = f"""
+WITH per_line AS (SELECT {_ID}, count(*) AS copies FROM chart_entries GROUP BY ALL),
+per_load AS (SELECT file_name, loaded_at, count(*) AS lines, sum(copies) AS rws FROM per_line GROUP BY ALL),
+per_file AS (
+  SELECT file_name, count(*) AS loads, min(loaded_at) AS f, max(loaded_at) AS l,
+         arg_max(lines, loaded_at) AS ll, sum(rws) - sum(lines) AS rep
+  FROM per_load GROUP BY file_name
+),
+named AS (
+  SELECT *, regexp_matches(file_name, '{_P}')
+              AND TRY_CAST(regexp_extract(file_name, '{_P}', 4) AS DATE) IS NOT NULL AS ok,
+         TRY_CAST(regexp_extract(file_name, '{_P}', 4) AS DATE) AS start
+  FROM per_file
+)
+SELECT file_name, ok AS parsed, CASE WHEN ok THEN start END AS chart_date, loads,
+       f AS first_loaded_at, l AS last_loaded_at, CAST(ll AS BIGINT) AS latest_lines,
+       CAST(rep AS BIGINT) AS repeated_rows,
+       CAST(CASE WHEN ok THEN date_diff('day', start, CAST(timezone('UTC', f) AS DATE)) END AS INTEGER) AS lag_days
+FROM named
+"""
+
+CHART_VALUE_CHECKS_SQL = f"""
+WITH {_sql.chart_fact_ctes()},
+pos AS (SELECT chart_date, country, chart_type, rank, count(*) AS n FROM charts
+        WHERE rank IS NOT NULL GROUP BY ALL),
+per_chart AS (SELECT chart_date, country, chart_type, count(*) AS d, min(rank) AS lo, max(rank) AS hi
+              FROM pos GROUP BY ALL),
+r AS (
+  SELECT 'peak_worse_than_rank' AS rule, count(*) FILTER (WHERE peak_rank > rank) AS failures FROM charts
+  UNION ALL SELECT 'weeks_below_one', count(*) FILTER (WHERE weeks_on_chart < 1) FROM charts
+  UNION ALL SELECT 'repeated_position', count(*) FILTER (WHERE n > 1) FROM pos
+  UNION ALL SELECT 'rank_gap', count(*) FILTER (WHERE lo <> 1 OR d <> hi) FROM per_chart
+)
+SELECT rule, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r
+"""

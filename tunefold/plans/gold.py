@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunefold.functions import round_ratio, scaled_integer
 from tunefold.operators import left_lookup, running_total
+from tunefold.plans import duckdb_text as _sql
 
 TRACK_STREAMS_COLUMNS = [
     "chart_date",
@@ -337,3 +338,148 @@ def playlist_insights(playlists: DataFrame, approx_median: bool = False) -> Data
 def write_gold(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned mart."""
     df.write.mode("overwrite").parquet(path)
+
+
+# Reference statements (DuckDB) of what the marts return, used by the tests. Each mart is also
+# available as a CTE body so that views and reports can build on it.
+_rr = _sql.round_ratio
+
+TRACK_STREAMS_CTES = f"""{_sql.chart_fact_ctes()},
+{_sql.silver_ctes()},
+catalogue AS (
+  SELECT t.id AS track_id, t.name AS catalogue_name, t.duration_min, t.explicit,
+         t.album_release_date, a.name AS artist_name
+  FROM stg_tracks t LEFT JOIN stg_artists a ON a.id = t.primary_artist_id
+),
+enriched AS (
+  SELECT c.*, year(c.chart_date) AS chart_year, month(c.chart_date) AS chart_month,
+         strftime(c.chart_date, '%Y-%m') AS year_month,
+         k.catalogue_name, k.duration_min, k.explicit, k.album_release_date, k.artist_name,
+         k.track_id IS NOT NULL AS hit
+  FROM charts c LEFT JOIN catalogue k ON k.track_id = c.track_id
+),
+track_streams AS (
+  SELECT chart_date, country, chart_type, CAST(chart_year AS BIGINT) AS chart_year,
+         CAST(chart_month AS BIGINT) AS chart_month, year_month, rank, peak_rank, weeks_on_chart,
+         track_id, CASE WHEN hit THEN catalogue_name ELSE track_name END AS track_name,
+         artist_names, duration_min, explicit, album_release_date, artist_name, streams,
+         CAST(sum(streams) OVER (PARTITION BY track_id, country ORDER BY chart_date,
+              chart_type NULLS FIRST, rank NULLS FIRST, streams NULLS FIRST
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_streams,
+         {_rr('streams', 'sum(streams) OVER (PARTITION BY country, chart_year, chart_month)', 4, 100)}
+           AS pct_monthly_streams
+  FROM enriched
+)"""
+
+TRACK_STREAMS_SQL = f"WITH {TRACK_STREAMS_CTES}\nSELECT * FROM track_streams"
+
+TOP_ARTISTS_CTES = f"""{_sql.silver_ctes()},
+track_stats AS (
+  SELECT primary_artist_id AS artist_id, count(*) AS total_tracks,
+         sum(CAST(round(duration_min * 100) AS BIGINT)) AS cents, count(duration_min) AS n,
+         count(*) FILTER (WHERE explicit) AS expl
+  FROM stg_tracks WHERE primary_artist_id IS NOT NULL GROUP BY 1
+),
+album_stats AS (
+  SELECT primary_artist_id AS artist_id, count(*) AS total_albums,
+         min(release_date) AS first_album_date, max(release_date) AS latest_album_date
+  FROM stg_albums WHERE primary_artist_id IS NOT NULL GROUP BY 1
+),
+top_artists AS (
+  SELECT a.id AS artist_id, a.name AS artist_name, a.web_url, a.image_url,
+         CAST(coalesce(ts.total_tracks, 0) AS BIGINT) AS total_tracks,
+         {_rr('ts.cents', 'ts.n * 100', 2)} AS avg_track_duration_min,
+         CAST(coalesce(ts.expl, 0) AS BIGINT) AS explicit_track_count,
+         CAST(coalesce(al.total_albums, 0) AS BIGINT) AS total_albums,
+         al.first_album_date, al.latest_album_date,
+         CAST(year(al.latest_album_date) - year(al.first_album_date) AS BIGINT) AS career_span_years
+  FROM stg_artists a LEFT JOIN track_stats ts ON ts.artist_id = a.id
+       LEFT JOIN album_stats al ON al.artist_id = a.id
+)"""
+
+TOP_ARTISTS_SQL = f"WITH {TOP_ARTISTS_CTES}\nSELECT * FROM top_artists"
+
+ALBUM_TRENDS_CTES = f"""{_sql.silver_ctes()},
+trend_base AS (
+  SELECT year(release_date) AS y, month(release_date) AS m, album_type, primary_artist_id,
+         primary_artist_name, total_tracks
+  FROM stg_albums WHERE release_date IS NOT NULL AND year(release_date) BETWEEN 2000 AND 2026
+),
+trend_groups AS (
+  SELECT y, m, album_type, primary_artist_id, primary_artist_name, count(*) AS c,
+         sum(total_tracks) AS s, count(total_tracks) AS n, max(total_tracks) AS mx,
+         min(total_tracks) AS mn
+  FROM trend_base GROUP BY ALL
+),
+album_trends AS (
+  SELECT CAST(y AS BIGINT) AS release_year, CAST(m AS BIGINT) AS release_month,
+         printf('%04d-%02d', y, m) AS year_month, album_type, primary_artist_id,
+         primary_artist_name, CAST(c AS BIGINT) AS album_count,
+         {_rr('s', 'n', 1)} AS avg_tracks_per_album, mx AS max_tracks, mn AS min_tracks,
+         CAST(sum(c) OVER (PARTITION BY y ORDER BY m, album_type NULLS LAST,
+              primary_artist_id NULLS LAST, primary_artist_name NULLS LAST
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_albums_in_year,
+         {_rr('c', 'sum(c) OVER (PARTITION BY y)', 2, 100)} AS pct_of_year_by_type
+  FROM trend_groups
+)"""
+
+ALBUM_TRENDS_SQL = f"WITH {ALBUM_TRENDS_CTES}\nSELECT * FROM album_trends"
+
+RELEASE_PATTERNS_CTES = f"""{_sql.silver_ctes()},
+rp_base AS (
+  SELECT release_date AS d, year(release_date) AS y, quarter(release_date) AS q,
+         month(release_date) AS m, strftime(release_date, '%B') AS mname,
+         dayofweek(release_date) + 1 AS dow, strftime(release_date, '%A') AS dname,
+         album_type, primary_artist_id, primary_artist_name
+  FROM stg_albums WHERE release_date IS NOT NULL AND release_date_precision = 'day'
+),
+rp_groups AS (
+  SELECT y, q, m, mname, dow, dname, album_type, primary_artist_id, primary_artist_name,
+         count(*) AS c, count(*) FILTER (WHERE dow = 6) AS fr
+  FROM rp_base GROUP BY ALL
+),
+rp_years AS (SELECT y, count(*) AS t FROM rp_base GROUP BY y),
+rp_cadence AS (
+  SELECT primary_artist_id, count(*) AS n, date_diff('day', min(d), max(d)) AS span
+  FROM rp_base WHERE primary_artist_id IS NOT NULL GROUP BY 1
+),
+release_patterns AS (
+  SELECT CAST(g.y AS BIGINT) AS release_year, CAST(g.q AS BIGINT) AS release_quarter,
+         CAST(g.m AS BIGINT) AS release_month, g.mname AS release_month_name,
+         CAST(g.dow AS BIGINT) AS release_dow, g.dname AS release_day_name, g.album_type,
+         g.primary_artist_id, g.primary_artist_name, CAST(g.c AS BIGINT) AS releases_count,
+         {_rr('g.c', 'yr.t', 2, 100)} AS pct_of_year, CAST(g.fr AS BIGINT) AS friday_releases,
+         {_rr('g.fr', 'g.c', 1, 100)} AS pct_friday,
+         CASE WHEN cd.n > 1 THEN {_rr('cd.span', 'cd.n - 1', 0)} END AS avg_days_between_releases,
+         CAST(cd.n AS BIGINT) AS artist_total_releases
+  FROM rp_groups g JOIN rp_years yr ON yr.y = g.y
+       LEFT JOIN rp_cadence cd ON cd.primary_artist_id = g.primary_artist_id
+)"""
+
+RELEASE_PATTERNS_SQL = f"WITH {RELEASE_PATTERNS_CTES}\nSELECT * FROM release_patterns"
+
+_BUCKET_SQL = (
+    "CASE "
+    + " ".join(f"WHEN track_count < {b} THEN '{label}'" for b, label in SIZE_BUCKETS)
+    + f" ELSE '{LARGEST_BUCKET}' END"
+)
+
+PLAYLIST_INSIGHTS_CTES = f"""{_sql.silver_ctes()},
+pl_base AS (SELECT *, {_BUCKET_SQL} AS size_bucket FROM stg_playlists WHERE track_count IS NOT NULL),
+pl_groups AS (
+  SELECT size_bucket, is_public, is_collaborative, count(*) AS c, sum(track_count) AS s,
+         max(track_count) AS mx, min(track_count) AS mn,
+         CAST(quantile_disc(track_count, 0.5) AS BIGINT) AS med,
+         count(DISTINCT owner_id) AS uo,
+         arg_max_null(owner_name, struct_pack(t := track_count, i := id)) AS top_owner
+  FROM pl_base GROUP BY ALL
+),
+playlist_insights AS (
+  SELECT size_bucket, is_public, is_collaborative, CAST(c AS BIGINT) AS playlist_count,
+         {_rr('s', 'c', 1)} AS avg_tracks, mx AS max_tracks, mn AS min_tracks,
+         med AS median_tracks, CAST(uo AS BIGINT) AS unique_owners, top_owner AS top_owner_by_tracks,
+         {_rr('c', 'sum(c) OVER ()', 2, 100)} AS pct_of_total
+  FROM pl_groups
+)"""
+
+PLAYLIST_INSIGHTS_SQL = f"WITH {PLAYLIST_INSIGHTS_CTES}\nSELECT * FROM playlist_insights"

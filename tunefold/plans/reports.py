@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tunefold.functions import month_label, round_ratio, scaled_integer
 from tunefold.operators import top_k, top_k_with_rest
+from tunefold.plans import duckdb_text as _sql
+from tunefold.plans import gold as _gold
 from tunefold.plans.views import rows_of_latest_date
 
 DateLike = dt.date | str
@@ -267,3 +269,112 @@ def playlist_kpis(p: DataFrame) -> DataFrame:
         (F.lit(100.0) * public / total).alias("pct_public"),
         F.median("median_tracks").alias("median_size"),
     )
+
+
+# Reference statements (DuckDB) of what the reports return, used by the tests.
+_S = _gold.TRACK_STREAMS_CTES
+
+STREAM_CALCULATED_FIELDS_SQL = f"""WITH {_S}
+SELECT *, {_sql.round_ratio('streams', '1000000', 2)} AS streams_m,
+       CASE WHEN rank <= 10 THEN 'Top 10' ELSE '11-200' END AS top10_flag,
+       CAST(weekofyear(chart_date) AS BIGINT) AS week_no, strftime(chart_date, '%b %Y') AS month_label
+FROM track_streams"""
+
+STREAM_KPIS_SQL = f"""WITH {_S}
+SELECT CAST(sum(streams) AS BIGINT) AS total_streams, count(DISTINCT track_id) AS unique_tracks,
+       count(DISTINCT country) AS countries, count(DISTINCT chart_date) AS chart_dates
+FROM track_streams"""
+
+STREAMS_OVER_TIME_SQL = f"""WITH {_S}
+SELECT chart_date, CAST(NULL AS VARCHAR) AS country, CAST(sum(streams) AS BIGINT) AS streams
+FROM track_streams GROUP BY chart_date ORDER BY chart_date"""
+
+STREAMS_BY_COUNTRY_SQL = f"""WITH {_S}
+SELECT country, CAST(sum(streams) AS BIGINT) AS streams, count(DISTINCT chart_date) AS weeks
+FROM track_streams GROUP BY country"""
+
+WEEKLY_TOP_TRACKS_SQL = f"""WITH {_S}
+SELECT rank, track_name, artist_names, country, CAST(sum(streams) AS BIGINT) AS streams,
+       max(weeks_on_chart) AS weeks_on_chart, min(peak_rank) AS peak_rank
+FROM track_streams WHERE chart_date = (SELECT max(chart_date) FROM track_streams)
+GROUP BY ALL ORDER BY rank NULLS LAST, track_name, artist_names, country LIMIT 20"""
+
+_ARTIST_ORDER = "streams DESC NULLS LAST, artist_name ASC NULLS LAST"
+
+TOP_ARTISTS_BY_STREAMS_SQL = f"""WITH {_S}
+SELECT artist_name, CAST(sum(streams) AS BIGINT) AS streams FROM track_streams
+GROUP BY artist_name ORDER BY {_ARTIST_ORDER} LIMIT 15"""
+
+ARTIST_LEADERBOARD_SQL = f"""WITH {_S}
+SELECT artist_name, CAST(sum(streams) AS BIGINT) AS streams, count(DISTINCT track_id) AS tracks,
+       max(weeks_on_chart) AS max_weeks_on_chart, min(peak_rank) AS best_peak_rank
+FROM track_streams GROUP BY artist_name ORDER BY {_ARTIST_ORDER} LIMIT 20"""
+
+ARTIST_MARKET_SHARE_SQL = f"""WITH {_S},
+per_artist AS (SELECT artist_name, CAST(sum(streams) AS BIGINT) AS streams FROM track_streams GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY {_ARTIST_ORDER}) AS rn FROM per_artist),
+slices AS (
+  SELECT artist_name, streams FROM ranked WHERE rn <= 10
+  UNION ALL
+  SELECT 'Autres', CAST(sum(streams) AS BIGINT) FROM ranked WHERE rn > 10 HAVING count(*) > 0
+)
+SELECT artist_name, streams,
+       CASE WHEN (SELECT sum(streams) FROM track_streams) <> 0
+            THEN 100.0 * streams / (SELECT sum(streams) FROM track_streams) END AS share_pct
+FROM slices"""
+
+ARTIST_RANK_TREND_SQL = f"""WITH {_S}
+SELECT chart_date, artist_name, avg(rank) AS avg_rank, count(*) AS entries
+FROM track_streams WHERE rank <= 10 GROUP BY ALL"""
+
+TRACK_LEADERBOARD_SQL = f"""WITH {_S}
+SELECT track_name, artist_names, country, CAST(sum(streams) AS BIGINT) AS streams,
+       min(rank) AS best_rank, min(peak_rank) AS peak_rank, max(weeks_on_chart) AS weeks_on_chart,
+       sum(CAST(round(duration_min * 100) AS BIGINT)) / (count(duration_min) * 100.0) AS avg_duration_min,
+       CASE WHEN count(*) FILTER (WHERE explicit) > count(*) FILTER (WHERE NOT explicit) THEN true
+            WHEN count(explicit) > 0 THEN false END AS explicit
+FROM track_streams GROUP BY ALL
+ORDER BY streams DESC NULLS LAST, track_name, artist_names, country"""
+
+TOP_TRACK_TREND_SQL = f"""WITH {_S}
+SELECT chart_date, track_name, CAST(sum(streams) AS BIGINT) AS streams
+FROM track_streams WHERE rank <= 5 GROUP BY ALL ORDER BY chart_date, track_name"""
+
+NUMBER_ONE_STREAMS_SQL = f"""WITH {_S}
+SELECT CAST(sum(streams) AS BIGINT) AS streams, count(*) AS entries FROM track_streams WHERE rank = 1"""
+
+_T = _gold.ALBUM_TRENDS_CTES
+
+MONTHLY_RELEASES_BY_TYPE_SQL = f"""WITH {_T}
+SELECT year_month, album_type, CAST(sum(album_count) AS BIGINT) AS album_count
+FROM album_trends GROUP BY ALL ORDER BY year_month, album_type NULLS LAST"""
+
+ALBUM_LENGTH_TREND_SQL = f"""WITH {_T}
+SELECT year_month,
+       sum(CAST(round(avg_tracks_per_album * 10) AS BIGINT)) / (count(avg_tracks_per_album) * 10.0) AS avg_tracks
+FROM album_trends WHERE album_type = 'album' GROUP BY year_month ORDER BY year_month"""
+
+PROLIFIC_ARTISTS_SQL = f"""WITH {_T}
+SELECT primary_artist_name, CAST(sum(album_count) AS BIGINT) AS albums,
+       sum(CAST(round(avg_tracks_per_album * 10) AS BIGINT)) / (count(avg_tracks_per_album) * 10.0) AS avg_tracks,
+       min(release_year) AS first_year, max(release_year) AS last_year
+FROM album_trends GROUP BY 1 ORDER BY albums DESC NULLS LAST, primary_artist_name NULLS LAST"""
+
+_P = _gold.PLAYLIST_INSIGHTS_CTES
+
+PLAYLIST_SIZE_MIX_SQL = f"""WITH {_P}
+SELECT size_bucket, CAST(sum(playlist_count) AS BIGINT) AS playlists,
+       sum(CAST(round(pct_of_total * 100) AS BIGINT)) / (count(pct_of_total) * 100.0) AS avg_pct_of_total
+FROM playlist_insights GROUP BY 1"""
+
+PLAYLIST_SEGMENTS_SQL = f"""WITH {_P}
+SELECT size_bucket, is_public, is_collaborative, playlist_count, avg_tracks, median_tracks,
+       unique_owners, pct_of_total
+FROM playlist_insights
+ORDER BY avg_tracks DESC NULLS LAST, size_bucket NULLS LAST, is_public NULLS LAST, is_collaborative NULLS LAST"""
+
+PLAYLIST_KPIS_SQL = f"""WITH {_P}
+SELECT CAST(sum(playlist_count) AS BIGINT) AS total_playlists,
+       100.0 * sum(CASE WHEN is_public THEN playlist_count ELSE 0 END) / sum(playlist_count) AS pct_public,
+       median(median_tracks) AS median_size
+FROM playlist_insights"""

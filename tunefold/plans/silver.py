@@ -20,6 +20,7 @@ from tunefold.functions import (
     strip_text,
 )
 from tunefold.operators import latest_per_key
+from tunefold.plans import duckdb_text as _sql
 
 
 def _valid(df: DataFrame) -> DataFrame:
@@ -155,3 +156,23 @@ def write_silver(df: DataFrame, path: str) -> None:
         .partitionBy("extraction_date")
         .parquet(path)
     )
+
+
+# Reference statements (DuckDB) of what the silver models return, used by the tests.
+
+STG_ARTISTS_SQL = f"WITH {_sql.silver_ctes()}\nSELECT * FROM stg_artists"
+STG_ALBUMS_SQL = f"WITH {_sql.silver_ctes()}\nSELECT * FROM stg_albums"
+STG_ALBUMS_FULL_SQL = f"WITH {_sql.silver_ctes()}\nSELECT * FROM stg_albums_full"
+STG_TRACKS_SQL = f"WITH {_sql.silver_ctes()}\nSELECT * FROM stg_tracks"
+STG_PLAYLISTS_SQL = f"WITH {_sql.silver_ctes()}\nSELECT * FROM stg_playlists"
+
+_PROFILE_COLUMNS = ["id", "name", "popularity", "followers", "genres", "genre_count", "extraction_timestamp"]
+LATEST_ARTIST_PROFILES_SQL = f"""
+WITH flat AS (
+  SELECT id, {_sql.strip('name')} AS name, popularity, followers.total AS followers, genres,
+         CAST(coalesce(len(genres), 0) AS INTEGER) AS genre_count,
+         _extraction_timestamp AS extraction_timestamp
+  FROM artist_profiles WHERE id IS NOT NULL AND name IS NOT NULL
+)
+{_sql.latest_row('flat', _PROFILE_COLUMNS)}
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.functions import month_label, round_ratio
+from tunefold.plans import duckdb_text as _sql
+from tunefold.plans import gold as _gold
 
 
 def rank_bucket(rank: str = "rank") -> F.Column:
@@ -114,3 +116,42 @@ def publish_views(spark: SparkSession, marts: dict[str, DataFrame], shared: bool
         else:
             df.createOrReplaceTempView(view)
     return list(built)
+
+
+# Reference statements (DuckDB) of what the views return, used by the tests.
+_RANK_BUCKET_SQL = (
+    "CASE WHEN rank = 1 THEN '#1' WHEN rank <= 3 THEN 'Top 3' WHEN rank <= 10 THEN 'Top 10' "
+    "WHEN rank <= 50 THEN 'Top 50' ELSE 'Top 200' END"
+)
+
+LK_STREAMS_CTES = f"""{_gold.TRACK_STREAMS_CTES},
+lk_streams AS (
+  SELECT *, strftime(chart_date, '%b %Y') AS month_label,
+         {_sql.round_ratio('streams', '1000000', 2)} AS streams_m, {_RANK_BUCKET_SQL} AS rank_bucket
+  FROM track_streams
+)"""
+
+LK_STREAMS_SQL = f"WITH {LK_STREAMS_CTES}\nSELECT * FROM lk_streams"
+
+LK_ARTISTS_SQL = f"""WITH {_gold.TOP_ARTISTS_CTES}
+SELECT artist_id, artist_name, web_url, image_url, total_tracks, avg_track_duration_min,
+       explicit_track_count, {_sql.round_ratio('explicit_track_count', 'total_tracks', 1, 100)} AS pct_explicit,
+       total_albums, first_album_date, latest_album_date, career_span_years
+FROM top_artists"""
+
+LK_ALBUM_TRENDS_SQL = f"WITH {_gold.ALBUM_TRENDS_CTES}\nSELECT * EXCLUDE (primary_artist_id) FROM album_trends"
+
+LK_RELEASE_PATTERNS_SQL = (
+    f"WITH {_gold.RELEASE_PATTERNS_CTES}\nSELECT * EXCLUDE (primary_artist_id) FROM release_patterns"
+)
+
+LK_PLAYLIST_INSIGHTS_SQL = f"""WITH {_gold.PLAYLIST_INSIGHTS_CTES}
+SELECT *, CASE WHEN is_public THEN 'Publique' ELSE 'Privée' END AS visibilite,
+       CASE WHEN is_collaborative THEN 'Collaborative' ELSE 'Solo' END AS type_edition
+FROM playlist_insights"""
+
+LK_STREAMS_WEEKLY_SUMMARY_SQL = f"""WITH {LK_STREAMS_CTES}
+SELECT chart_date, country, rank, track_name, artist_names, streams, peak_rank, weeks_on_chart,
+       rank_bucket
+FROM lk_streams WHERE chart_date = (SELECT max(chart_date) FROM lk_streams)
+ORDER BY country, rank NULLS LAST"""
