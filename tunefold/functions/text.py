@@ -34,10 +34,10 @@ def strip_text(c: Column | str) -> Column:
 def safe_int(c: Column | str) -> Column:
     """Parse a chart cell as a whole integer: commas removed, white space stripped.
 
-    Blank text, words such as ``n/a``, decimals and out-of-range values give null.
+    Blank text, words such as ``n/a``, decimals and out-of-range values give null: after
+    stripping, ``try_cast`` accepts exactly an optional sign followed by ASCII digits.
     """
-    cleaned = strip_text(F.replace(_col(c), F.lit(","), F.lit("")))
-    return F.when(cleaned.rlike(r"^[+-]?[0-9]+\z"), cleaned.try_cast("bigint"))
+    return strip_text(F.replace(_col(c), F.lit(","), F.lit(""))).try_cast("bigint")
 
 
 def is_blank(c: Column | str) -> Column:

@@ -23,28 +23,32 @@ def running_total(
     preceding and current row)``: nulls are skipped and the result is null while every value
     so far is null. It is computed in two levels so that no task holds a whole partition:
 
-    1. totals per (P, bucket), aggregated map-side before the shuffle;
-    2. a prefix sum over those totals per P (one row per bucket, a small window);
-    3. a running sum inside each (P, bucket) group, which is the only row-level window.
-
-    The result is the prefix of earlier buckets plus the running sum within the bucket. The
-    bucket must be the leading sort key, non-null and the same type on every row of a group.
-    ``broadcast_prefix`` marks the prefix table as small enough to broadcast; pass it only
-    when its size is bounded by construction (such as months of a year range).
+    1. one shuffle on (P, bucket) gives, per row, the running sum inside its bucket and the
+       bucket's total;
+    2. the bucket totals (one row per bucket, taken from that same partitioning without a new
+       shuffle) are prefix-summed per P, a window over far fewer rows;
+    3. each row adds the total of all earlier buckets of its P to its running sum.
+
+    A P with a long history is thus spread over as many tasks as it has buckets. The bucket
+    must be the leading sort key and non-null. ``broadcast_prefix`` marks the prefix table as
+    small enough to broadcast; pass it only when its size is bounded by construction (such as
+    months of a year range).
     """
     keys = [*partition_by, bucket]
-    totals = df.groupBy(*keys).agg(F.sum(value).alias("_bucket_total"))
+    within_w = Window.partitionBy(*keys).orderBy(*order_within).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rows = df.withColumn("_within_total", F.sum(value).over(within_w)).withColumn(
+        "_bucket_total", F.sum(value).over(Window.partitionBy(*keys))
+    )
+    buckets = rows.groupBy(*keys).agg(F.max("_bucket_total").alias("_bucket_total"))
     prior_w = Window.partitionBy(*partition_by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(
+    prior = buckets.select(
         *[F.col(k).alias(f"_p_{k}") for k in keys],
         F.sum("_bucket_total").over(prior_w).alias("_prior_total"),
     )
     if broadcast_prefix:
         prior = F.broadcast(prior)
-    within_w = Window.partitionBy(*keys).orderBy(*order_within).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    rows = df.withColumn("_within_total", F.sum(value).over(within_w))
     cond = [rows[k].eqNullSafe(prior[f"_p_{k}"]) for k in keys]
     joined = rows.join(prior, cond, "left")
     total = (
@@ -52,4 +56,6 @@ def running_total(
         .when(F.col("_within_total").isNull(), F.col("_prior_total"))
         .otherwise(F.col("_prior_total") + F.col("_within_total"))
     )
-    return joined.withColumn(alias, total).drop("_within_total", "_prior_total", *[f"_p_{k}" for k in keys])
+    return joined.withColumn(alias, total).drop(
+        "_within_total", "_bucket_total", "_prior_total", *[f"_p_{k}" for k in keys]
+    )

@@ -33,50 +33,54 @@ CHART_COLUMNS = [
 ]
 
 
-def latest_loads(entries: DataFrame) -> DataFrame:
-    """Rows of each file's latest load, each landed line once.
+def latest_chart_files(entries: DataFrame) -> DataFrame:
+    """One row per parseable chart file: its latest landing time and the fields of its name.
 
-    The latest landing time per file is a map-side aggregate (one row per file). Joining it
-    back on (file_name, loaded_at) spreads a file landed many times over many partitions,
-    and the repeat removal that follows reuses that partitioning.
+    The latest landing per file is a map-side aggregate, and the name is parsed once per
+    file rather than once per row.
     """
-    latest = entries.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
-    return entries.join(latest, ["file_name", "loaded_at"], "left_semi").dropDuplicates(ROW_IDENTITY)
+    files = entries.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+    meta = parse_chart_file_name(F.col("file_name"))
+    return (
+        files.withColumn("_meta", meta)
+        .where(F.col("_meta.parsed"))
+        .select("file_name", "loaded_at", "_meta.chart_date", "_meta.country", "_meta.chart_type")
+    )
 
 
 def type_chart_rows(rows: DataFrame) -> DataFrame:
-    """Typed chart columns for landed rows whose file name parses; other rows are dropped."""
-    meta = parse_chart_file_name(F.col("file_name"))
+    """Typed chart columns for landed rows that carry chart_date, country and chart_type."""
     uri = strip_text(F.coalesce(F.col("uri"), F.lit("")))
-    return (
-        rows.withColumn("_meta", meta)
-        .where(F.col("_meta.parsed"))
-        .select(
-            F.col("_meta.chart_date").alias("chart_date"),
-            F.col("_meta.country").alias("country"),
-            F.col("_meta.chart_type").alias("chart_type"),
-            safe_int("rank").alias("rank"),
-            uri.alias("track_uri"),
-            uri_id(uri).alias("track_id"),
-            strip_text(F.coalesce(F.col("track_name"), F.lit(""))).alias("track_name"),
-            strip_text(F.coalesce(F.col("artist_names"), F.lit(""))).alias("artist_names"),
-            safe_int("streams").alias("streams"),
-            safe_int("peak_rank").alias("peak_rank"),
-            safe_int("previous_rank").alias("previous_rank"),
-            safe_int("weeks_on_chart").alias("weeks_on_chart"),
-            strip_text(F.coalesce(F.col("source"), F.lit(""))).alias("source"),
-        )
+    return rows.select(
+        "chart_date",
+        "country",
+        "chart_type",
+        safe_int("rank").alias("rank"),
+        uri.alias("track_uri"),
+        uri_id(uri).alias("track_id"),
+        strip_text(F.coalesce(F.col("track_name"), F.lit(""))).alias("track_name"),
+        strip_text(F.coalesce(F.col("artist_names"), F.lit(""))).alias("artist_names"),
+        safe_int("streams").alias("streams"),
+        safe_int("peak_rank").alias("peak_rank"),
+        safe_int("previous_rank").alias("previous_rank"),
+        safe_int("weeks_on_chart").alias("weeks_on_chart"),
+        strip_text(F.coalesce(F.col("source"), F.lit(""))).alias("source"),
     )
 
 
 def load_chart_files(entries: DataFrame) -> DataFrame:
     """The typed chart fact: one row per line of each parseable file's latest load.
 
-    Files whose names do not parse are skipped before any shuffle. Rebuilding from all landed
-    rows is idempotent: a rerun gives the same rows.
+    The per-file table (one row per file) is joined back on (file_name, loaded_at), which
+    keeps only the latest load and attaches the parsed name fields; adaptive execution
+    broadcasts it when its measured size allows, otherwise both sides are hash-partitioned on
+    the two keys, which spreads a file landed many times over many tasks. Rows equal in
+    (file_name, line_no, loaded_at) are exact copies, so a whole-row ``distinct`` removes
+    them: a hash aggregate, partially applied before its shuffle. Rebuilding from all landed
+    rows is idempotent.
     """
-    parsed = entries.where(parse_chart_file_name(F.col("file_name")).getField("parsed"))
-    return type_chart_rows(latest_loads(parsed))
+    latest = entries.join(latest_chart_files(entries), ["file_name", "loaded_at"], "inner").distinct()
+    return type_chart_rows(latest)
 
 
 def chart_rows_quarantine(entries: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def chart_rows_quarantine(entries: DataFrame) -> DataFrame:
     ``bad_number`` when a numeric cell is non-blank yet unparseable, ``missing_number`` when
     rank is blank, ``blank_uri`` when the URI is blank.
     """
-    rows = entries.dropDuplicates(ROW_IDENTITY)
+    rows = entries.distinct()
     latest = rows.groupBy("file_name").agg(F.max("loaded_at").alias("_latest_at"))
     rows = rows.join(latest, "file_name", "left")
     parsed = parse_chart_file_name(F.col("file_name")).getField("parsed")

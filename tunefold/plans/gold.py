@@ -72,6 +72,9 @@ def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> D
       very long chart history, or the blank track id, never forces one huge window task.
     - ``pct_monthly_streams`` divides by the (country, year, month) total, a map-side
       aggregate joined back; weekly and daily rows share one total.
+
+    Both are computed on the chart fact alone; the catalogue lookup is the last step, so the
+    fact is shuffled once for the windows and once for the lookup.
     """
     fact = charts.select(
         "chart_date",
@@ -88,13 +91,8 @@ def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> D
         "artist_names",
         "streams",
     )
-    enriched = left_lookup(fact, track_catalogue(tracks, artists), "track_id")
-    enriched = enriched.withColumn(
-        "track_name",
-        F.when(F.col("_in_catalogue"), F.col("catalogue_track_name")).otherwise(F.col("chart_track_name")),
-    )
     with_running = running_total(
-        enriched,
+        fact,
         "streams",
         ["track_id", "country"],
         "chart_date",
@@ -102,11 +100,16 @@ def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> D
         "cumulative_streams",
     )
     month = ["country", "chart_year", "chart_month"]
-    month_totals = fact.groupBy(*month).agg(F.sum("streams").alias("_month_total"))
+    month_totals = with_running.groupBy(*month).agg(F.sum("streams").alias("_month_total"))
     with_share = with_running.join(month_totals, month, "left").withColumn(
         "pct_monthly_streams", round_ratio("streams", "_month_total", 4, factor=100)
     )
-    return with_share.select(*TRACK_STREAMS_COLUMNS)
+    enriched = left_lookup(with_share, track_catalogue(tracks, artists), "track_id")
+    enriched = enriched.withColumn(
+        "track_name",
+        F.when(F.col("_in_catalogue"), F.col("catalogue_track_name")).otherwise(F.col("chart_track_name")),
+    )
+    return enriched.select(*TRACK_STREAMS_COLUMNS)
 
 
 def top_artists(artists: DataFrame, tracks: DataFrame, albums: DataFrame) -> DataFrame:

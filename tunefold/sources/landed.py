@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOT_TABLES = (
     "artist_snapshots",
@@ -22,8 +23,20 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Parquet carries the schema, so nothing is inferred; projections and filters that later
     steps apply are pushed into the scan by Catalyst.
+
+    A Parquet row group is the smallest unit a scan can split, so a small table written as
+    one row group is read by one task. When the scan yields fewer splits than the cluster's
+    default parallelism, the rows are hash-partitioned on all their columns over that many
+    partitions so the per-row parsing that follows runs in parallel. Hashing is
+    deterministic, so a retried task sees the same rows without the sort a round-robin spread
+    needs, and whole-row deduplication later reuses this partitioning. A large table already
+    has enough splits and is left alone.
     """
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target, *[F.col(c) for c in df.columns])
+    return df
 
 
 class Landed:
