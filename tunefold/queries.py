@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunefold.plans import charts, gold, quality, reports, silver, views
+from tunefold.plans import charts, gold, ingest, quality, reports, silver, views
 from tunefold.sources.landed import Landed
 
 
@@ -205,3 +205,34 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
             "playlist_insights": playlist_insights(spark, root),
         }
     )
+
+
+# --- ingest -----------------------------------------------------------------------------------
+
+
+def unpack_search_pages(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.unpack_search_pages(Landed(spark, root).api_responses)
+
+
+def unpack_artist_discographies(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.unpack_artist_discographies(Landed(spark, root).api_responses, stg_artists(spark, root))
+
+
+def unpack_album_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.unpack_album_tracks(Landed(spark, root).api_responses, stg_albums(spark, root))
+
+
+def artist_id_batches(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.artist_id_batches(Landed(spark, root).artist_snapshots)
+
+
+def enrich_artist_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.enrich_artist_profiles(Landed(spark, root).api_responses)
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_summary(Landed(spark, root).api_responses)
+
+
+def undeclared_item_fields(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.undeclared_item_fields(Landed(spark, root).api_responses)
