@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunefold.plans import charts, gold, ingest, quality, reports, silver, views
-from tunefold.sources.landed import Landed
+from tunefold.plans import analytics, charts, gold, ingest, quality, reports, silver, views
+from tunefold.sources.landed import SNAPSHOT_TABLES, Landed
 
 
 # --- chart load -----------------------------------------------------------------------------
@@ -236,3 +236,78 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def undeclared_item_fields(spark: SparkSession, root: str) -> DataFrame:
     return ingest.undeclared_item_fields(Landed(spark, root).api_responses)
+
+
+# --- analytics --------------------------------------------------------------------------------
+
+
+def chart_track_runs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.chart_track_runs(load_chart_files(spark, root))
+
+
+def release_to_chart_lag(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.release_to_chart_lag(track_streams(spark, root))
+
+
+def market_weekly_movers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.market_weekly_movers(load_chart_files(spark, root))
+
+
+def label_market_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.label_market_share(load_chart_files(spark, root))
+
+
+def top_tracks_per_country_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_tracks_per_country_month(track_streams(spark, root))
+
+
+def explicit_share_by_market(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.explicit_share_by_market(track_streams(spark, root))
+
+
+def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.catalogue_coverage(load_chart_files(spark, root), stg_tracks(spark, root))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.orphan_references(stg_artists(spark, root), stg_albums_full(spark, root), stg_tracks(spark, root))
+
+
+def artist_genre_streams(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.artist_genre_streams(
+        track_streams(spark, root), stg_tracks(spark, root), latest_artist_profiles(spark, root)
+    )
+
+
+def artist_country_reach(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.artist_country_reach(track_streams(spark, root), stg_tracks(spark, root))
+
+
+def playlist_owner_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.playlist_owner_stats(stg_playlists(spark, root))
+
+
+def release_date_audit(spark: SparkSession, root: str) -> DataFrame:
+    landed = Landed(spark, root)
+    return analytics.release_date_audit(landed.album_snapshots, landed.artist_album_snapshots)
+
+
+def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
+    landed = Landed(spark, root)
+    return analytics.snapshot_freshness({name: getattr(landed, name) for name in SNAPSHOT_TABLES})
+
+
+def recomputed_chart_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.recomputed_chart_history(load_chart_files(spark, root))
+
+
+def approx_stream_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_stream_kpis(track_streams(spark, root))
+
+
+def approx_stream_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_stream_quantiles(load_chart_files(spark, root))
+
+
+def approx_monthly_track_reach(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_monthly_track_reach(load_chart_files(spark, root))
