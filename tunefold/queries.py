@@ -7,8 +7,22 @@ reads whole tables and composes the plan functions; nothing is collected to the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tunefold.plans import analytics, charts, gold, ingest, quality, reports, silver, views
+from pyspark.sql import functions as F
+
+from tunefold.plans import (
+    analytics,
+    charts,
+    gold,
+    graph,
+    history,
+    ingest,
+    lakehouse,
+    quality,
+    reports,
+    silver,
+    views,
+)
+from tunefold.session import scratch_dir
 from tunefold.sources.landed import SNAPSHOT_TABLES, Landed
 
 
@@ -311,3 +325,29 @@ def approx_stream_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_track_reach(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_monthly_track_reach(load_chart_files(spark, root))
+
+
+# --- history, graph, refresh ------------------------------------------------------------------
+
+
+def artist_name_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.artist_name_history(Landed(spark, root).artist_snapshots)
+
+
+def artist_credit_components(spark: SparkSession, root: str) -> DataFrame:
+    landed = Landed(spark, root)
+    lists = graph.credit_lists(
+        [
+            (landed.track_snapshots, F.col("artists")),
+            (landed.album_track_snapshots, F.col("artists")),
+            (landed.album_track_snapshots, F.col("album.artists")),
+            (landed.album_snapshots, F.col("artists")),
+            (landed.artist_album_snapshots, F.col("artists")),
+        ]
+    )
+    return graph.artist_credit_components(lists)
+
+
+def build_lakehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh into a fresh folder under the session's shared checkpoint location."""
+    return lakehouse.build_lakehouse(spark, root, scratch_dir(spark, "lakehouse"))
