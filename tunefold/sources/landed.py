@@ -26,16 +26,17 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     A Parquet row group is the smallest unit a scan can split, so a small table written as
     one row group is read by one task. When the scan yields fewer splits than the cluster's
-    default parallelism, the rows are hash-partitioned on all their columns over that many
-    partitions so the per-row parsing that follows runs in parallel. Hashing is
-    deterministic, so a retried task sees the same rows without the sort a round-robin spread
-    needs, and whole-row deduplication later reuses this partitioning. A large table already
-    has enough splits and is left alone.
+    default parallelism, the rows are hash-partitioned on their position in the files
+    (``_metadata.file_path``, ``_metadata.row_index``) over that many partitions, so the
+    per-row parsing that follows runs in parallel. The position is deterministic, so a
+    retried task sees the same rows without the sort a round-robin spread needs, and it
+    references no data column, so column pruning still reaches the scan. A large table
+    already has enough splits and is left alone.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target, *[F.col(c) for c in df.columns])
+        df = df.repartition(target, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     return df
 
 
