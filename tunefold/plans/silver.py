@@ -34,20 +34,29 @@ def _stamps() -> list[F.Column]:
     ]
 
 
+def latest(flat: DataFrame) -> DataFrame:
+    """Per id, the newest flat row; ties go to the smallest output values, nulls last."""
+    return _latest(flat)
+
+
 def _latest(flat: DataFrame) -> DataFrame:
     return latest_per_key(flat, ["id"], "extraction_timestamp", tiebreak=flat.columns[1:])
 
 
-def stg_artists(artists: DataFrame) -> DataFrame:
-    """Latest artist snapshot per id: trimmed name, profile link, tallest image."""
-    flat = _valid(artists).select(
+def artist_projection(artists: DataFrame) -> DataFrame:
+    """Flat artist columns from artist snapshots, before deduplication."""
+    return _valid(artists).select(
         "id",
         strip_text("name").alias("name"),
         F.col("external_urls.web").alias("web_url"),
         largest_image_url("images").alias("image_url"),
         *_stamps(),
     )
-    return _latest(flat)
+
+
+def stg_artists(artists: DataFrame) -> DataFrame:
+    """Latest artist snapshot per id: trimmed name, profile link, tallest image."""
+    return _latest(artist_projection(artists))
 
 
 def album_projection(albums: DataFrame) -> DataFrame:
@@ -110,7 +119,12 @@ def stg_tracks(tracks: DataFrame, album_tracks: DataFrame) -> DataFrame:
 
 def stg_playlists(playlists: DataFrame) -> DataFrame:
     """Latest playlist snapshot per id: trimmed text, flags, track count and owner."""
-    flat = _valid(playlists).select(
+    return _latest(playlist_projection(playlists))
+
+
+def playlist_projection(playlists: DataFrame) -> DataFrame:
+    """Flat playlist columns from playlist snapshots, before deduplication."""
+    return _valid(playlists).select(
         "id",
         strip_text("name").alias("name"),
         strip_text("description").alias("description"),
@@ -123,7 +137,6 @@ def stg_playlists(playlists: DataFrame) -> DataFrame:
         F.col("external_urls.web").alias("web_url"),
         *_stamps(),
     )
-    return _latest(flat)
 
 
 def latest_artist_profiles(profiles: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tunefold.plans import (
     gold,
     graph,
     history,
+    incremental,
     ingest,
     lakehouse,
     quality,
@@ -351,3 +352,57 @@ def artist_credit_components(spark: SparkSession, root: str) -> DataFrame:
 def build_lakehouse(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh into a fresh folder under the session's shared checkpoint location."""
     return lakehouse.build_lakehouse(spark, root, scratch_dir(spark, "lakehouse"))
+
+
+# --- incremental jobs -------------------------------------------------------------------------
+
+
+def _merge(spark: SparkSession, feeds: list[DataFrame], model: str) -> DataFrame:
+    work = scratch_dir(spark, f"merge-{model}")
+    return incremental.catch_up_snapshots(spark, feeds, f"{work}/table", f"{work}/state", model)
+
+
+def merge_artist_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return _merge(spark, [Landed(spark, root).artist_snapshots], "artists")
+
+
+def merge_album_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    landed = Landed(spark, root)
+    return _merge(spark, [landed.album_snapshots, landed.artist_album_snapshots], "albums")
+
+
+def merge_track_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    landed = Landed(spark, root)
+    return _merge(spark, [landed.track_snapshots, landed.album_track_snapshots], "tracks")
+
+
+def merge_playlist_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return _merge(spark, [Landed(spark, root).playlist_snapshots], "playlists")
+
+
+def resume_chart_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load in landing order, stopping after two batches and resuming from the log."""
+    work = scratch_dir(spark, "chart-load")
+    entries = Landed(spark, root).chart_entries
+    landings = entries.select("loaded_at").distinct().count()
+    per_batch = max(1, -(-landings // 4))
+    incremental.ChartLoad(spark, f"{work}/table", f"{work}/state").run(entries, per_batch, max_batches=2)
+    resumed = incremental.ChartLoad(spark, f"{work}/table", f"{work}/state")
+    resumed.run(entries, per_batch)
+    return resumed.table()
+
+
+def incremental_track_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the enriched fact over three landing-time windows of all its inputs."""
+    work = scratch_dir(spark, "track-streams")
+    landed = Landed(spark, root)
+    job = incremental.TrackStreamsRefresh(spark, f"{work}/table", f"{work}/state")
+    frames = {
+        "chart_entries": (landed.chart_entries, "loaded_at"),
+        "artist_snapshots": (landed.artist_snapshots, "_extraction_timestamp"),
+        "track_snapshots": (landed.track_snapshots, "_extraction_timestamp"),
+        "album_track_snapshots": (landed.album_track_snapshots, "_extraction_timestamp"),
+    }
+    for batch_id, batch in incremental.landing_windows(frames, 3):
+        job.refresh(batch, batch_id)
+    return job.table()
