@@ -24,6 +24,8 @@ from tunefold.plans import (
     views,
 )
 from tunefold.session import scratch_dir
+from tunefold.streaming import charts as streaming_charts
+from tunefold.streaming import pages as streaming_pages
 from tunefold.sources.landed import SNAPSHOT_TABLES, Landed
 
 
@@ -406,3 +408,37 @@ def incremental_track_streams(spark: SparkSession, root: str) -> DataFrame:
     for batch_id, batch in incremental.landing_windows(frames, 3):
         job.refresh(batch, batch_id)
     return job.table()
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+
+def _chart_stream(spark: SparkSession, root: str, **outputs: bool) -> streaming_charts.ChartStreamSink:
+    work = scratch_dir(spark, "chart-stream")
+    sink = streaming_charts.ChartStreamSink(spark, f"{work}/out", **outputs)
+    source = f"{root.rstrip('/')}/chart_entries*.parquet"
+    streaming_charts.start_chart_stream(spark, source, sink, f"{work}/checkpoint").awaitTermination()
+    return sink
+
+
+def stream_chart_files(spark: SparkSession, root: str) -> DataFrame:
+    return _chart_stream(spark, root).read("charts", charts.CHART_COLUMNS)
+
+
+def stream_market_week_totals(spark: SparkSession, root: str) -> DataFrame:
+    sink = _chart_stream(spark, root, market_totals=True)
+    return sink.read("market_week_totals", streaming_charts.MARKET_TOTAL_COLUMNS)
+
+
+def stream_track_country_totals(spark: SparkSession, root: str) -> DataFrame:
+    sink = _chart_stream(spark, root, track_totals=True)
+    return sink.read("track_country_totals", streaming_charts.TRACK_TOTAL_COLUMNS)
+
+
+def stream_search_pages(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_dir(spark, "page-stream")
+    sink = streaming_pages.SearchPageSink(spark, f"{work}/out")
+    source = f"{root.rstrip('/')}/api_responses*.parquet"
+    streaming_pages.start_page_stream(spark, source, sink, f"{work}/checkpoint").awaitTermination()
+    sink.finish()
+    return sink.records()
