@@ -20,6 +20,7 @@ from tunefold.plans import (
     lakehouse,
     quality,
     reports,
+    schema_inference,
     silver,
     views,
 )
@@ -442,3 +443,7 @@ def stream_search_pages(spark: SparkSession, root: str) -> DataFrame:
     streaming_pages.start_page_stream(spark, source, sink, f"{work}/checkpoint").awaitTermination()
     sink.finish()
     return sink.records()
+
+
+def infer_bronze_schemas(spark: SparkSession, root: str) -> DataFrame:
+    return schema_inference.infer_bronze_schemas(Landed(spark, root).api_responses)
