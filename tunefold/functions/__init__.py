@@ -3,6 +3,7 @@
 from tunefold.functions.arrays import first_element_field, largest_image_url, list_size
 from tunefold.functions.dates import (
     CHART_FILE_PATTERN,
+    chart_name_fields,
     month_label,
     pad_partial_date,
     parse_chart_file_name,
@@ -13,6 +14,7 @@ from tunefold.functions.text import WHITESPACE, is_blank, safe_int, strip_text,
 
 __all__ = [
     "CHART_FILE_PATTERN",
+    "chart_name_fields",
     "WHITESPACE",
     "first_element_field",
     "is_blank",

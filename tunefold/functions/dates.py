@@ -64,6 +64,22 @@ def parse_chart_file_name(c: Column | str) -> Column:
     )
 
 
+def chart_name_fields(c: Column | str) -> Column:
+    """Struct of (chart_date, country, chart_type) for a name already known to parse.
+
+    The name's leading parts are fixed by the chart file pattern, so splitting on dashes
+    takes the fields without evaluating a regular expression per row. Every access is
+    null-safe, because Spark may evaluate it before the filter that admits only parsed names.
+    """
+    parts = F.split(_col(c), "-", 7)
+    start = F.concat_ws("-", F.get(parts, 3), F.get(parts, 4), F.substring(F.get(parts, 5), 1, 2))
+    return F.struct(
+        F.try_to_date(start, "yyyy-MM-dd").alias("chart_date"),
+        F.upper(F.get(parts, 1)).alias("country"),
+        F.get(parts, 2).alias("chart_type"),
+    )
+
+
 def month_label(c: Column | str) -> Column:
     """English three-letter month and year, such as ``Jan 2026``."""
     return F.date_format(_col(c), "MMM yyyy")

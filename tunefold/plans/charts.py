@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.functions import is_blank, parse_chart_file_name, safe_int, strip_text, uri_id
+from tunefold.functions import chart_name_fields, is_blank, parse_chart_file_name, safe_int, strip_text, uri_id
 from tunefold.plans import duckdb_text as _sql
 
 ROW_IDENTITY = ["file_name", "line_no", "loaded_at"]
@@ -48,10 +48,14 @@ def latest_chart_files(entries: DataFrame) -> DataFrame:
     )
 
 
-def type_chart_rows(rows: DataFrame) -> DataFrame:
-    """Typed chart columns for landed rows that carry chart_date, country and chart_type."""
+def type_chart_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed chart columns for landed rows that carry chart_date, country and chart_type.
+
+    ``keep`` names extra columns to carry in front (such as the row identity).
+    """
     uri = strip_text(F.coalesce(F.col("uri"), F.lit("")))
     return rows.select(
+        *keep,
         "chart_date",
         "country",
         "chart_type",
@@ -71,16 +75,22 @@ def type_chart_rows(rows: DataFrame) -> DataFrame:
 def load_chart_files(entries: DataFrame) -> DataFrame:
     """The typed chart fact: one row per line of each parseable file's latest load.
 
-    The per-file table (one row per file) is joined back on (file_name, loaded_at), which
-    keeps only the latest load and attaches the parsed name fields; adaptive execution
-    broadcasts it when its measured size allows, otherwise both sides are hash-partitioned on
-    the two keys, which spreads a file landed many times over many tasks. Rows equal in
-    (file_name, line_no, loaded_at) are exact copies, so a whole-row ``distinct`` removes
-    them: a hash aggregate, partially applied before its shuffle. Rebuilding from all landed
-    rows is idempotent.
+    The per-file table (one row per file) selects each file's latest load through a left
+    semi join on (file_name, loaded_at): only the per-file side can be broadcast, which
+    adaptive execution does when its measured size allows; otherwise both sides are
+    hash-partitioned on the two keys, spreading a file landed many times over many tasks.
+    The rows are typed in the same stage, while still spread over every input task; their
+    names are known to parse by then, so the name fields are cut without a regex per row. Rows equal in (file_name, line_no, loaded_at) are exact copies,
+    so a ``distinct`` over the identity and the typed cells removes them with a hash
+    aggregate, partially applied before its shuffle. Rebuilding from all landed rows is
+    idempotent.
     """
-    latest = entries.join(latest_chart_files(entries), ["file_name", "loaded_at"], "inner").distinct()
-    return type_chart_rows(latest)
+    files = latest_chart_files(entries).select("file_name", "loaded_at")
+    latest = entries.join(files, ["file_name", "loaded_at"], "left_semi")
+    named = latest.withColumn("_meta", chart_name_fields("file_name")).select(
+        "*", "_meta.chart_date", "_meta.country", "_meta.chart_type"
+    )
+    return type_chart_rows(named, keep=tuple(ROW_IDENTITY)).distinct().drop(*ROW_IDENTITY)
 
 
 def chart_rows_quarantine(entries: DataFrame) -> DataFrame:
@@ -88,16 +98,17 @@ def chart_rows_quarantine(entries: DataFrame) -> DataFrame:
 
     Reasons: ``bad_file_name`` (alone), ``stale_load`` when the file landed again later,
     ``bad_number`` when a numeric cell is non-blank yet unparseable, ``missing_number`` when
-    rank is blank, ``blank_uri`` when the URI is blank.
+    rank is blank, ``blank_uri`` when the URI is blank. File names are parsed once per file;
+    the reasons are computed where the rows lie, and exact repeats collapse afterwards.
     """
-    rows = entries.distinct()
-    latest = rows.groupBy("file_name").agg(F.max("loaded_at").alias("_latest_at"))
-    rows = rows.join(latest, "file_name", "left")
-    parsed = parse_chart_file_name(F.col("file_name")).getField("parsed")
+    files = entries.groupBy("file_name").agg(F.max("loaded_at").alias("_latest_at")).select(
+        "file_name", "_latest_at", parse_chart_file_name(F.col("file_name")).getField("parsed").alias("_parsed")
+    )
+    rows = entries.join(files, "file_name", "left")
     bad_number = F.lit(False)
     for c in NUMBER_CELLS:
         bad_number = bad_number | (~is_blank(c) & safe_int(c).isNull())
-    reasons = F.when(~parsed, F.array(F.lit("bad_file_name"))).otherwise(
+    reasons = F.when(~F.col("_parsed"), F.array(F.lit("bad_file_name"))).otherwise(
         F.filter(
             F.array(
                 F.when(F.col("loaded_at") < F.col("_latest_at"), F.lit("stale_load")),
@@ -108,7 +119,8 @@ def chart_rows_quarantine(entries: DataFrame) -> DataFrame:
             lambda r: r.isNotNull(),
         )
     )
-    return rows.select(*ROW_IDENTITY, F.explode(reasons).alias("reason"))
+    flagged = rows.select(*ROW_IDENTITY, reasons.alias("_reasons")).where(F.size("_reasons") > 0).distinct()
+    return flagged.select(*ROW_IDENTITY, F.explode("_reasons").alias("reason"))
 
 
 def chart_file_audit(entries: DataFrame) -> DataFrame:

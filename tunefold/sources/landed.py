@@ -34,8 +34,12 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     already has enough splits and is left alone.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as it is
+        return df
+    if splits < target:
         df = df.repartition(target, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     return df
 
