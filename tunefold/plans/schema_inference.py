@@ -77,7 +77,7 @@ def infer_bronze_schemas(responses: DataFrame) -> DataFrame:
         F.collect_set("kind").alias("kinds"), F.sum("items").alias("items")
     )
     kinds = F.array_remove(F.col("kinds"), "null")
-    single = F.element_at(kinds, 1)
+    single = F.get(kinds, 0)
     data_type = (
         F.when(F.size(kinds) == 0, F.lit("void"))
         .when((F.size(kinds) == 1) & (single == "long"), F.lit("bigint"))
