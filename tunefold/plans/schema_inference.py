@@ -9,11 +9,6 @@ elements (``album.artists[].id``).
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,44 +17,56 @@ from tunefold.plans import ingest
 
 FIELD_ROWS = "resource string, path string, kind string, items long"
 
-def _kinds(value, path: str, out: set) -> None:
-    if value is None:
-        out.add((path, "null"))
-    elif isinstance(value, bool):
-        out.add((path, "boolean"))
-    elif isinstance(value, int):
-        out.add((path, "long"))
-    elif isinstance(value, float):
-        out.add((path, "double"))
-    elif isinstance(value, str):
-        out.add((path, "string"))
-    elif isinstance(value, list):
-        out.add((path, "array"))
-        for v in value:
-            _kinds(v, f"{path}[]", out)
-    elif isinstance(value, dict):
-        if path:
-            out.add((path, "struct"))
-        for k, v in value.items():
-            _kinds(v, f"{path}.{k}" if path else k, out)
-
-
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        counts: Counter = Counter()
-        for resource, item in zip(pdf["resource"], pdf["item"]):
-            try:
-                doc = json.loads(item)
-            except (TypeError, ValueError):
-                continue
-            seen: set = set()
-            _kinds(doc, "", seen)
-            for path, kind in seen:
-                counts[(resource, path, kind)] += 1
-        yield pd.DataFrame(
-            [(r, p, k, n) for (r, p, k), n in counts.items()],
-            columns=["resource", "path", "kind", "items"],
-        )
+def item_walker():
+    """The per-task walker, built as a closure so it ships to Python workers by value.
+
+    Workers then need only pandas and the standard library, not this package.
+    """
+
+    def kinds(value, path, out):
+        if value is None:
+            out.add((path, "null"))
+        elif isinstance(value, bool):
+            out.add((path, "boolean"))
+        elif isinstance(value, int):
+            out.add((path, "long"))
+        elif isinstance(value, float):
+            out.add((path, "double"))
+        elif isinstance(value, str):
+            out.add((path, "string"))
+        elif isinstance(value, list):
+            out.add((path, "array"))
+            for v in value:
+                kinds(v, f"{path}[]", out)
+        elif isinstance(value, dict):
+            if path:
+                out.add((path, "struct"))
+            for k, v in value.items():
+                kinds(v, f"{path}.{k}" if path else k, out)
+
+    def walk(batches):
+        import json as json_
+        from collections import Counter as Counter_
+
+        import pandas as pd_
+
+        for pdf in batches:
+            counts = Counter_()
+            for resource, item in zip(pdf["resource"], pdf["item"]):
+                try:
+                    doc = json_.loads(item)
+                except (TypeError, ValueError):
+                    continue
+                seen = set()
+                kinds(doc, "", seen)
+                for path, kind in seen:
+                    counts[(resource, path, kind)] += 1
+            yield pd_.DataFrame(
+                [(r, p, k, n) for (r, p, k), n in counts.items()],
+                columns=["resource", "path", "kind", "items"],
+            )
+
+    return walk
 
 
 def infer_bronze_schemas(responses: DataFrame) -> DataFrame:
@@ -72,7 +79,7 @@ def infer_bronze_schemas(responses: DataFrame) -> DataFrame:
     """
     pages = ingest.parse_pages(responses).where(F.col("ok"))
     items = pages.select("resource", F.explode("items").alias("item")).where(F.col("item").isNotNull())
-    raw = items.select("resource", "item").mapInPandas(_walk, FIELD_ROWS)
+    raw = items.select("resource", "item").mapInPandas(item_walker(), FIELD_ROWS)
     merged = raw.groupBy("resource", "path").agg(
         F.collect_set("kind").alias("kinds"), F.sum("items").alias("items")
     )
