@@ -387,11 +387,9 @@ def resume_chart_load(spark: SparkSession, root: str) -> DataFrame:
     """Load in landing order, stopping after two batches and resuming from the log."""
     work = scratch_dir(spark, "chart-load")
     entries = Landed(spark, root).chart_entries
-    landings = entries.select("loaded_at").distinct().count()
-    per_batch = max(1, -(-landings // 4))
-    incremental.ChartLoad(spark, f"{work}/table", f"{work}/state").run(entries, per_batch, max_batches=2)
+    incremental.ChartLoad(spark, f"{work}/table", f"{work}/state").run(entries, 4, max_batches=2)
     resumed = incremental.ChartLoad(spark, f"{work}/table", f"{work}/state")
-    resumed.run(entries, per_batch)
+    resumed.run(entries, 2)
     return resumed.table()
 
 

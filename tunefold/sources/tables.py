@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -91,7 +92,7 @@ class PartitionedTable:
 class BatchLog:
     """Append-only record of applied batch ids, kept as Parquet next to a job's table."""
 
-    SCHEMA = "batch_id string, rows bigint, applied_at timestamp"
+    SCHEMA = "batch_id string, rows bigint, applied_at timestamp, mark timestamp"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -106,10 +107,20 @@ class BatchLog:
             raise
         return {r.batch_id for r in df.select("batch_id").distinct().collect()}
 
-    def record(self, batch_id: str, rows: int) -> None:
+    def watermark(self):
+        """The greatest ``mark`` recorded so far (such as the last landing time applied)."""
+        try:
+            df = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        except Exception as exc:  # a log that does not exist yet means nothing was applied
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        return df.agg(F.max("mark")).first()[0]
+
+    def record(self, batch_id: str, rows: int, mark=None) -> None:
         import datetime as dt
 
         entry = self.spark.createDataFrame(
-            [(batch_id, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], self.SCHEMA
+            [(batch_id, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), mark)], self.SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.path)
