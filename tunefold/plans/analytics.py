@@ -386,6 +386,40 @@ def approx_monthly_track_reach(charts: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot_changes(per_snapshot: DataFrame, measures: list[str]) -> DataFrame:
+    """Add ``<measure>_change`` = value minus the previous snapshot's value of the same id.
+
+    The window spans one id's distinct snapshot times, which grow by one per harvest.
+    """
+    order = Window.partitionBy("id").orderBy("extraction_timestamp")
+    return per_snapshot.select(
+        "*", *[(F.col(m) - F.lag(m).over(order)).alias(f"{m}_change") for m in measures]
+    )
+
+
+def artist_popularity_changes(profiles: DataFrame) -> DataFrame:
+    """Per artist and look-up time: popularity and followers, and their change since the last look-up.
+
+    Repeated look-ups of one artist at one time are reduced to their greatest values first.
+    """
+    per_snapshot = (
+        profiles.where(F.col("id").isNotNull())
+        .groupBy("id", F.col("_extraction_timestamp").alias("extraction_timestamp"))
+        .agg(F.max("popularity").alias("popularity"), F.max("followers.total").alias("followers"))
+    )
+    return _snapshot_changes(per_snapshot, ["popularity", "followers"])
+
+
+def playlist_size_history(playlists: DataFrame) -> DataFrame:
+    """Per playlist and snapshot time: track count and its change since the previous snapshot."""
+    per_snapshot = (
+        playlists.where(F.col("id").isNotNull())
+        .groupBy("id", F.col("_extraction_timestamp").alias("extraction_timestamp"))
+        .agg(F.max("items.total").alias("track_count"))
+    )
+    return _snapshot_changes(per_snapshot, ["track_count"])
+
+
 # Reference statements (DuckDB) of what the exact analyses return, used by the tests.
 _C = _sql.chart_fact_ctes()
 _S = _gold.TRACK_STREAMS_CTES
@@ -566,3 +600,20 @@ FROM r
 JOIN h ON h.country = r.country AND h.st = r.st AND h.track_id = r.track_id AND h.chart_date = r.chart_date
 JOIN sd ON sd.country = r.country AND sd.st = r.st AND sd.chart_date = r.chart_date
 LEFT JOIN d p ON p.country = r.country AND p.st = r.st AND p.track_id = r.track_id AND p.chart_date = sd.prev"""
+
+
+ARTIST_POPULARITY_CHANGES_SQL = """WITH p AS (
+  SELECT id, _extraction_timestamp AS extraction_timestamp, max(popularity) AS popularity,
+         max(followers.total) AS followers
+  FROM artist_profiles WHERE id IS NOT NULL GROUP BY ALL
+)
+SELECT *, popularity - lag(popularity) OVER w AS popularity_change,
+       followers - lag(followers) OVER w AS followers_change
+FROM p WINDOW w AS (PARTITION BY id ORDER BY extraction_timestamp)"""
+
+PLAYLIST_SIZE_HISTORY_SQL = """WITH p AS (
+  SELECT id, _extraction_timestamp AS extraction_timestamp, max(items.total) AS track_count
+  FROM playlist_snapshots WHERE id IS NOT NULL GROUP BY ALL
+)
+SELECT *, track_count - lag(track_count) OVER (PARTITION BY id ORDER BY extraction_timestamp) AS track_count_change
+FROM p"""

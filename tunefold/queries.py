@@ -319,6 +319,14 @@ def recomputed_chart_history(spark: SparkSession, root: str) -> DataFrame:
     return analytics.recomputed_chart_history(load_chart_files(spark, root))
 
 
+def artist_popularity_changes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.artist_popularity_changes(Landed(spark, root).artist_profiles)
+
+
+def playlist_size_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.playlist_size_history(Landed(spark, root).playlist_snapshots)
+
+
 def approx_stream_kpis(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_stream_kpis(track_streams(spark, root))
 
