@@ -420,6 +420,27 @@ def playlist_size_history(playlists: DataFrame) -> DataFrame:
     return _snapshot_changes(per_snapshot, ["track_count"])
 
 
+def chart_coverage_gaps(charts: DataFrame) -> DataFrame:
+    """Chart dates missing from each series' own cadence.
+
+    A series is (country, frequency ignoring case); its expected dates run from its first
+    chart date to its last in steps of 7 days (weekly) or 1 day (daily). Each series' date
+    range is expanded with ``sequence`` on its own row (bounded by the calendar span), and
+    an anti join against the dates present leaves the gaps.
+    """
+    dates = charts.select("country", F.lower("chart_type").alias("chart_type"), "chart_date").distinct()
+    step = F.when(F.col("chart_type") == "daily", F.expr("INTERVAL 1 DAY")).otherwise(F.expr("INTERVAL 7 DAYS"))
+    spans = dates.groupBy("country", "chart_type").agg(
+        F.min("chart_date").alias("_first"), F.max("chart_date").alias("_last")
+    )
+    expected = spans.select(
+        "country", "chart_type", F.explode(F.sequence("_first", "_last", step)).alias("chart_date")
+    )
+    return expected.join(dates, ["country", "chart_type", "chart_date"], "left_anti").select(
+        "country", "chart_type", F.col("chart_date").alias("missing_date")
+    )
+
+
 # Reference statements (DuckDB) of what the exact analyses return, used by the tests.
 _C = _sql.chart_fact_ctes()
 _S = _gold.TRACK_STREAMS_CTES
@@ -617,3 +638,17 @@ PLAYLIST_SIZE_HISTORY_SQL = """WITH p AS (
 )
 SELECT *, track_count - lag(track_count) OVER (PARTITION BY id ORDER BY extraction_timestamp) AS track_count_change
 FROM p"""
+
+
+CHART_COVERAGE_GAPS_SQL = f"""WITH {_C},
+d AS (SELECT DISTINCT country, lower(chart_type) AS chart_type, chart_date FROM charts),
+s AS (SELECT country, chart_type, min(chart_date) AS f, max(chart_date) AS l FROM d GROUP BY ALL),
+e AS (
+  SELECT country, chart_type,
+         CAST(unnest(generate_series(f, l, CASE WHEN chart_type = 'daily' THEN INTERVAL 1 DAY
+                                                ELSE INTERVAL 7 DAY END)) AS DATE) AS chart_date
+  FROM s
+)
+SELECT country, chart_type, chart_date AS missing_date FROM e
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.country = e.country AND d.chart_type = e.chart_type
+                  AND d.chart_date = e.chart_date)"""

@@ -327,6 +327,10 @@ def playlist_size_history(spark: SparkSession, root: str) -> DataFrame:
     return analytics.playlist_size_history(Landed(spark, root).playlist_snapshots)
 
 
+def chart_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.chart_coverage_gaps(load_chart_files(spark, root))
+
+
 def approx_stream_kpis(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_stream_kpis(track_streams(spark, root))
 
