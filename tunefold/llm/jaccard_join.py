@@ -190,8 +190,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Documents link when their intersection is at least ``percent`` per cent of their union, and
     ``component_id`` is the least doc_id that links lead to. Words are in lower case (A to Z); a
     text with fewer words than a shingle is one shingle. Null and empty texts have no shingles
-    and link with nothing. doc_id must not be null; repeated rows give repeated, equal results.
+    and link with nothing. Rows without a doc_id are left out; repeated rows give repeated, equal
+    results.
     """
+    docs = docs.where("doc_id is not null")
     sets = saved(shingle_sets(docs, words, percent), "shingle-sets")
     # Documents with the same shingles are one from here on, named by the least of their ids.
     classes = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.llm import byte_bpe, html_text, language, line_dedup, packing, quality, topk, toxicity
+from tunefold.llm import (
+    byte_bpe,
+    html_text,
+    jaccard_join,
+    language,
+    line_dedup,
+    packing,
+    quality,
+    suffix_dedup,
+    topk,
+    toxicity,
+)
 from tunefold.llm.storage import saved
 
 
@@ -55,6 +66,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses when strings of 50 bytes that an earlier one holds are removed."""
+    found = suffix_dedup.remove_repeats(_table(spark, root, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     docs, held_out = _table(spark, root, "documents"), _remainder(5) == 0
@@ -65,6 +82,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Class of every document under links of 90 per cent common three-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, root, "documents"), words=3, percent=90)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics and verdict of every document."""
     return quality.judge_documents(_table(spark, root, "documents"))
