@@ -47,6 +47,13 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and two combined hashes of them: equal for equal sets of edges."""
+    return tuple(
+        edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
+    )
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every node with the least node reachable from it.
 
@@ -56,13 +63,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     """
     checkpoint_root(nodes.sparkSession)
     current = _canonical(edges).checkpoint()
+    after = _fingerprint(current)
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
-        changed = (
-            nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        )
+        before, after = after, _fingerprint(nxt)
         current = nxt
-        if changed == 0:
+        if before == after:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -34,17 +34,13 @@ def build_session(master: str | None = None, app_name: str = "tunefold", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state, taken from ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name a folder every executor can reach. Only a local
-    session without the setting gets a fresh folder of its own under the system temp dir.
+    On a cluster the setting must name a folder every executor can reach. A session without
+    the setting uses a folder under ``spark.sql.warehouse.dir``, which is always set and is
+    shared wherever managed tables work.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="tunefold-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tunefold_state"
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
