@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 #: Chunks kept before the cache starts anew, and characters encoded at a time.
-CACHE_ENTRIES, SLICE_CHARS = 400_000, 4_000_000
+CACHE_ENTRIES, SLICE_CHARS = 200_000, 2_000_000
 
 
 def slices(texts: Sequence[str]) -> Iterator[Sequence[str]]:
