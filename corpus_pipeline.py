@@ -6,12 +6,11 @@ last returns the place of every piece in the sequences.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.llm import jaccard_join, line_dedup, packing, quality, suffix_dedup
+from tunefold.llm.queries import packing_vocabulary
 from tunefold.llm.storage import saved
 
 
@@ -49,8 +48,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def pack_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place every document in sequences of 2048 tokens."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        pieces = packing.tokenised_pieces(docs, file.read()).drop("ids")
+    pieces = packing.tokenised_pieces(docs, *packing_vocabulary()).drop("ids")
     return packing.pack_pieces(saved(pieces, "pieces"))
 
 

@@ -13,35 +13,36 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunefold.llm.byte_bpe import SPLIT_PATTERN
 from tunefold.llm.chunks import chunk_encoder, slices
 
 #: Parts in which the pieces of one length are numbered, so that a common length has many tasks.
 SALTS = 256
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def tokenised_pieces(
+    docs: DataFrame, tokens: list[bytes], special: dict[str, int], capacity: int = 2048, end_id: int = 0
+) -> DataFrame:
     """``doc_id, piece, start, length, ids`` of every document, cut to ``capacity`` tokens.
 
-    ``tokenizer_json`` is the content of a tokenizer file. Each document ends with ``end_id``;
-    null texts count as empty and hold it alone. Only longer documents are cut: into full
-    pieces, after a first one that takes what is left over. ``ids`` are little-endian unsigned
-    32-bit integers.
+    ``tokens`` are the byte-level BPE tokens in the order of their ranks, and the strings of
+    ``special`` have ids of their own. Each document ends with ``end_id``; null texts count as
+    empty and hold it alone. Only longer documents are cut: into full pieces, after a first one
+    that takes what is left over. ``ids`` are little-endian unsigned 32-bit integers.
     """
 
     def cut(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        ranks = {token: i for i, token in enumerate(tokens)}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
         def encode(texts: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(x.ids, "<u4").tobytes() for x in found]
+            return [np.array(encoding.encode(t, allowed_special="all"), "<u4").tobytes() for t in texts]
 
-        run, end, size = chunk_encoder(encode, special), end_id.to_bytes(4, "little"), 4 * capacity
+        run, end, size = chunk_encoder(encode, list(special)), end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             doc_ids, texts, at = batch.column(0).to_pylist(), batch.column(1).to_pylist(), 0
             for part in slices(texts):

@@ -34,6 +34,11 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def packing_vocabulary() -> tuple[list[bytes], dict[str, int]]:
+    """Tokens of the 50k byte-level vocabulary, and its string that marks the end of a text."""
+    return byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken")), {"<|endoftext|>": 50256}
+
+
 def _remainder(n: int) -> Column:
     """A stable split of the documents: CRC-32 of the id as text, modulo ``n``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
@@ -52,8 +57,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every piece of every document in sequences of at most 2048 tokens."""
-    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
-        pieces = packing.tokenised_pieces(_table(spark, root, "documents"), file.read())
+    pieces = packing.tokenised_pieces(_table(spark, root, "documents"), *packing_vocabulary())
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(saved(digests, "pieces"))
 
