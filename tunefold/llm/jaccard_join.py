@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.llm.storage import saved
+from tunefold.llm.storage import discard, saved
 from tunefold.operators.components import connected_components
 
 #: Documents compared without further pivots, pivots of one split, and documents of one task.
@@ -206,7 +206,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     first = parts.groupBy("part").agg(F.min("doc_id").alias("v"), F.max("doc_id").alias("last"))
     shared = first.where(F.col("v") < F.col("last")).select("part", "v")
     near = parts.join(shared, "part").where(F.col("doc_id") != F.col("v")).select(F.col("doc_id").alias("u"), "v")
-    near = saved(near.distinct(), "near")
+    near, parted = saved(near.distinct(), "near"), sets
+    sets = saved(parted.drop("parts"), "shingle-digests")
+    discard(parted)
     nodes = near.select(F.col("u").alias("node")).union(near.select("v")).distinct()
     regions = connected_components(nodes, near).select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
     links = saved(join_regions(docs, saved(regions, "regions"), words, percent), "links")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from tunefold.session import scratch_dir
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
@@ -16,4 +20,13 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``saved`` returned, once nothing will read it again."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.llm.storage import saved
+from tunefold.llm.storage import discard, saved
 
 #: Bytes of text in one block and, on average, behind one bucket; distance of the grid columns.
 BLOCK_BYTES, BUCKET_BYTES, GRID = 4_000_000, 16_000_000, 16
@@ -30,6 +30,11 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), kind)
 
 
+def short(hashes: np.ndarray) -> np.ndarray:
+    """Anchor hashes of 32 bits. Where two anchors share one, a few more suffixes are sorted."""
+    return hashes >> np.uint64(32)
+
+
 def text_blocks(docs: DataFrame) -> DataFrame:
     """``block, doc_ids, ends, body``: runs of whole documents with their UTF-8 text side by side."""
 
@@ -101,6 +106,7 @@ def shared_anchors(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 _, _, _, hashes, doc = find_cells(_unpack(row.body, "u1"), _unpack(row.ends, "<i8"), length)
+                hashes = short(hashes)
                 order = np.lexsort((doc, hashes))
                 hashes, doc = hashes[order], doc[order]
                 first = np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)]
@@ -110,11 +116,12 @@ def shared_anchors(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
                 bucket = (hashes % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 there, first = np.unique(bucket[order], return_index=True)
+                hashes = hashes.astype(np.uint32)
                 parts = [(_pack(hashes[p]), _pack(several[p])) for p in np.split(order, first[1:])] if len(there) else []
                 yield pd.DataFrame({"bucket": there, "block": row.block, "hashes": [p[0] for p in parts], "several": [p[1] for p in parts]})
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = [_unpack(x, "<u8") for x in rows["hashes"]]
+        hashes = [_unpack(x, "<u4") for x in rows["hashes"]]
         several = np.concatenate([_unpack(x, "?") for x in rows["several"]])
         every = np.concatenate(hashes)
         _, name, count = np.unique(every, return_inverse=True, return_counts=True)
@@ -167,7 +174,7 @@ def repeated_windows(blocks: DataFrame, shared: DataFrame, length: int, buckets:
             for row in batch.itertuples():
                 body, ends = _unpack(row.body, "u1"), _unpack(row.ends, "<i8")
                 low, high, anchor, hashes, doc = find_cells(body, ends, length)
-                keep = np.isin(hashes, np.concatenate([_unpack(x, "<u8") for x in row.shared]))
+                keep = np.isin(short(hashes), np.concatenate([_unpack(x, "<u4") for x in row.shared]))
                 low, high, anchor, hashes, doc = low[keep], high[keep], anchor[keep], hashes[keep], doc[keep]
                 ids, bucket = _unpack(row.doc_ids, "<i8")[doc], (hashes % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -222,6 +229,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_BYTES))
     shared = saved(shared_anchors(blocks, length, buckets), "shared-anchors")
     repeats = saved(repeated_windows(blocks, shared, length, buckets), "repeats")
+    discard(shared)
 
     def cut(batches):
         for batch in batches:
