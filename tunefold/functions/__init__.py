@@ -8,6 +8,7 @@ from tunefold.functions.dates import (
     pad_partial_date,
     parse_chart_file_name,
     parse_partial_date,
+    utc_date,
 )
 from tunefold.functions.numeric import round_ratio, scaled_integer
 from tunefold.functions.text import WHITESPACE, is_blank, safe_int, strip_text, uri_id
@@ -29,4 +30,5 @@ __all__ = [
     "scaled_integer",
     "strip_text",
     "uri_id",
+    "utc_date",
 ]

@@ -83,3 +83,9 @@ def chart_name_fields(c: Column | str) -> Column:
 def month_label(c: Column | str) -> Column:
     """English three-letter month and year, such as ``Jan 2026``."""
     return F.date_format(_col(c), "MMM yyyy")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    day = 24 * 60 * 60 * 1_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / day).cast("int"))

@@ -19,7 +19,7 @@ from tunefold.plans import gold as _gold
 
 # Relative standard deviation of the HyperLogLog++ sketches behind the approximate counts.
 DISTINCT_RSD_TIGHT = 0.005
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketches: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 1000
 

@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.functions import chart_name_fields, is_blank, parse_chart_file_name, safe_int, strip_text, uri_id
+from tunefold.functions import (
+    chart_name_fields,
+    is_blank,
+    parse_chart_file_name,
+    safe_int,
+    strip_text,
+    uri_id,
+    utc_date,
+)
 from tunefold.plans import duckdb_text as _sql
 
 ROW_IDENTITY = ["file_name", "line_no", "loaded_at"]
@@ -150,7 +158,7 @@ def chart_file_audit(entries: DataFrame) -> DataFrame:
         "last_loaded_at",
         F.col("latest_lines").cast("bigint").alias("latest_lines"),
         F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
-        F.datediff(F.to_date("first_loaded_at"), chart_date).alias("lag_days"),
+        F.datediff(utc_date("first_loaded_at"), chart_date).alias("lag_days"),
     )
 
 
