@@ -25,6 +25,8 @@ LOOKALIKES = {
 SWAPPED, STRETCHED, SPACED = -2.0, -1.5, -0.5
 #: Words that the classifier may weigh, and documents of each label it learns from at most.
 FEATURES, SAMPLE = 300, 3000
+#: Pull of the weights towards 0.
+RIDGE = 0.1
 
 LETTERS = 27  # a to z, and 0 for everything between words
 SUSPICIOUS = re.compile(
@@ -137,9 +139,9 @@ def fit_words(texts: list[str], toxic: np.ndarray, base_rate: float, letters: np
     strength = {
         w: abs(a - b) / np.sqrt((a * (1 - a) + 0.5 / n1) / n1 + (b * (1 - b) + 0.5 / n0) / n0) for w, (a, b) in p.items()
     }
-    chosen = sorted((w for w, z in strength.items() if z > 5), key=lambda w: (-strength[w], w))[:FEATURES]
+    chosen = sorted((w for w, z in strength.items() if z > 4), key=lambda w: (-strength[w], w))[:FEATURES]
     x = np.array([[w in f for w in chosen] + [True] for f in found], np.float64).reshape(len(texts), -1)
-    weight, ridge = np.zeros(x.shape[1]), np.r_[np.ones(len(chosen)), 1e-3]
+    weight, ridge = np.zeros(x.shape[1]), np.r_[np.full(len(chosen), RIDGE), 1e-3]
     for _ in range(25):  # Newton steps
         guess = 1 / (1 + np.exp(-np.clip(x @ weight, -30, 30)))
         slope = x.T @ (toxic - guess) - ridge * weight
