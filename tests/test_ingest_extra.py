@@ -6,9 +6,10 @@ import json
 import os
 
 import pandas as pd
+from pyspark.sql import types as T
 
 from tunefold import queries
-from tunefold.plans import schema_inference
+from tunefold.plans import ingest, schema_inference
 
 
 def test_artist_id_batches_cover_each_id_once(spark, mid_root):
@@ -37,14 +38,36 @@ def test_profiles_match_a_plain_reading(spark, mid_root):
     assert got == want
 
 
-def test_inferred_schema_round_trips_declared_fields(spark, mid_root):
-    rows = [r.asDict() for r in queries.infer_bronze_schemas(spark, mid_root).collect()]
-    tracks = schema_inference.schema_from_fields([r for r in rows if r["resource"] == "tracks"])
-    assert tracks["album"].dataType["release_date"].dataType.simpleString() == "string"
-    assert tracks["duration_ms"].dataType.simpleString() == "bigint"
+def test_inferred_schemas_hold_the_declared_types(spark, mid_root):
+    schemas = {r.resource: T.StructType.fromDDL(r.schema) for r in queries.infer_bronze_schemas(spark, mid_root).collect()}
+    assert schemas["tracks"]["album"].dataType["release_date"].dataType == T.StringType()
+    assert schemas["tracks"]["duration_ms"].dataType == T.LongType()
+    undeclared = queries.undeclared_item_fields(spark, mid_root).collect()
+    assert all(r.field in schemas[r.resource].names for r in undeclared)
 
 
-def test_undeclared_fields_are_reported(spark, mid_root):
-    fields = {(r.resource, r.field) for r in queries.undeclared_item_fields(spark, mid_root).collect()}
-    inferred = {(r.resource, r.path) for r in queries.infer_bronze_schemas(spark, mid_root).collect() if "." not in r.path and "[" not in r.path}
-    assert fields <= inferred
+def _responses(spark, resource, bodies):
+    rows = [(i, resource, "r", None, 0, 200, None, "FR", body) for i, body in enumerate(bodies)]
+    return spark.createDataFrame(
+        rows,
+        "response_id long, resource string, request_id string, parent_id string, page_no int, "
+        "status int, fetched_at timestamp, market string, body string",
+    )
+
+
+def test_conflicting_types_merge(spark):
+    # made-up look-up responses whose fields disagree
+    responses = _responses(spark, "artist_enriched", ['{"artists": [{"a": 1, "b": 1}, {"a": "x", "b": 2.5}]}'])
+    row = schema_inference.infer_bronze_schemas(responses).first()
+    assert row.items == 2
+    assert "a: VARIANT" in row.schema and "b: VARIANT" not in row.schema
+
+
+def test_every_look_up_object_gives_a_profile(spark):
+    # made-up look-ups: two responses of one request and page, an empty object and a null
+    responses = _responses(
+        spark, "artist_enriched", ['{"artists": [{"id": "a"}, null, {}]}', '{"artists": [{"id": "a"}]}', "oops"]
+    )
+    got = {(r.response_id, r.position, r.id) for r in ingest.enrich_artist_profiles(responses).collect()}
+    assert got == {(0, 0, "a"), (0, 2, None), (1, 0, "a")}
+    assert ingest.ingest_summary(responses).first().records == 3

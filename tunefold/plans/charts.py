@@ -56,6 +56,11 @@ def latest_chart_files(entries: DataFrame) -> DataFrame:
     )
 
 
+def files_of_latest_date(files: DataFrame) -> DataFrame:
+    """The files of the greatest chart date; file names alone decide it, no chart row is read."""
+    return files.join(F.broadcast(files.agg(F.max("chart_date").alias("chart_date"))), "chart_date", "left_semi")
+
+
 def type_chart_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed chart columns for landed rows that carry chart_date, country and chart_type.
 
@@ -80,25 +85,29 @@ def type_chart_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def load_chart_files(entries: DataFrame) -> DataFrame:
+def load_chart_files(entries: DataFrame, latest_date_only: bool = False) -> DataFrame:
     """The typed chart fact: one row per line of each parseable file's latest load.
 
     The per-file table (one row per file) selects each file's latest load through a left
     semi join on (file_name, loaded_at): only the per-file side can be broadcast, which
     adaptive execution does when its measured size allows; otherwise both sides are
     hash-partitioned on the two keys, spreading a file landed many times over many tasks.
-    The rows are typed in the same stage, while still spread over every input task; their
-    names are known to parse by then, so the name fields are cut without a regex per row. Rows equal in (file_name, line_no, loaded_at) are exact copies,
-    so a ``distinct`` over the identity and the typed cells removes them with a hash
-    aggregate, partially applied before its shuffle. Rebuilding from all landed rows is
-    idempotent.
+    Rows equal in (file_name, line_no, loaded_at) are exact copies, so a ``distinct`` removes
+    them with a hash aggregate, partially applied before its shuffle. The cells are typed after
+    it, where the rows are spread over all tasks however few splits the landed files have; the
+    names are known to parse by then, so their fields are cut without a regex per row.
+    Rebuilding from all landed rows is idempotent. ``latest_date_only`` loads only the files of
+    the greatest chart date.
     """
-    files = latest_chart_files(entries).select("file_name", "loaded_at")
-    latest = entries.join(files, ["file_name", "loaded_at"], "left_semi")
-    named = latest.withColumn("_meta", chart_name_fields("file_name")).select(
+    files = latest_chart_files(entries)
+    if latest_date_only:
+        files = files_of_latest_date(files)
+    latest = entries.join(files.select("file_name", "loaded_at"), ["file_name", "loaded_at"], "left_semi")
+    cells = ["uri", "track_name", "artist_names", "source", *NUMBER_CELLS]
+    named = latest.select(*ROW_IDENTITY, *cells).distinct().withColumn("_meta", chart_name_fields("file_name")).select(
         "*", "_meta.chart_date", "_meta.country", "_meta.chart_type"
     )
-    return type_chart_rows(named, keep=tuple(ROW_IDENTITY)).distinct().drop(*ROW_IDENTITY)
+    return type_chart_rows(named)
 
 
 def chart_rows_quarantine(entries: DataFrame) -> DataFrame:

@@ -64,19 +64,8 @@ def track_catalogue(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     return left_lookup(slim, names, "primary_artist_id").drop("primary_artist_id")
 
 
-def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Every chart row enriched with catalogue details, running plays and monthly share.
-
-    - ``cumulative_streams`` runs per (track_id, country) ordered by chart_date, chart_type,
-      rank, streams (nulls first); it is built from per-date totals so that a track with a
-      very long chart history, or the blank track id, never forces one huge window task.
-    - ``pct_monthly_streams`` divides by the (country, year, month) total, a map-side
-      aggregate joined back; weekly and daily rows share one total.
-
-    Both are computed on the chart fact alone; the catalogue lookup is the last step, so the
-    fact is shuffled once for the windows and once for the lookup.
-    """
-    fact = charts.select(
+def _chart_fact(charts: DataFrame) -> DataFrame:
+    return charts.select(
         "chart_date",
         "country",
         "chart_type",
@@ -91,6 +80,36 @@ def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> D
         "artist_names",
         "streams",
     )
+
+
+def _with_catalogue(fact: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    enriched = left_lookup(fact, track_catalogue(tracks, artists), "track_id").withColumn(
+        "track_name",
+        F.when(F.col("_in_catalogue"), F.col("catalogue_track_name")).otherwise(F.col("chart_track_name")),
+    )
+    return enriched.select(*[c for c in TRACK_STREAMS_COLUMNS if c in enriched.columns])
+
+
+def enriched_charts(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """``track_streams`` without its running total and monthly share.
+
+    Reports that use neither start here, which spares them the shuffles behind both.
+    """
+    return _with_catalogue(_chart_fact(charts), tracks, artists)
+
+
+def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """Every chart row enriched with catalogue details, running plays and monthly share.
+
+    - ``cumulative_streams`` runs per (track_id, country) ordered by chart_date, chart_type,
+      rank, streams (nulls first); it is built from per-date totals so that a track with a
+      very long chart history, or the blank track id, never forces one huge window task.
+    - ``pct_monthly_streams`` divides by the (country, year, month) total, a map-side
+      aggregate of the chart rows joined back; weekly and daily rows share one total.
+
+    Both are computed on the chart fact alone; the catalogue lookup is the last step.
+    """
+    fact = _chart_fact(charts)
     with_running = running_total(
         fact,
         "streams",
@@ -100,16 +119,11 @@ def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> D
         "cumulative_streams",
     )
     month = ["country", "chart_year", "chart_month"]
-    month_totals = with_running.groupBy(*month).agg(F.sum("streams").alias("_month_total"))
+    month_totals = fact.groupBy(*month).agg(F.sum("streams").alias("_month_total"))
     with_share = with_running.join(month_totals, month, "left").withColumn(
         "pct_monthly_streams", round_ratio("streams", "_month_total", 4, factor=100)
     )
-    enriched = left_lookup(with_share, track_catalogue(tracks, artists), "track_id")
-    enriched = enriched.withColumn(
-        "track_name",
-        F.when(F.col("_in_catalogue"), F.col("catalogue_track_name")).otherwise(F.col("chart_track_name")),
-    )
-    return enriched.select(*TRACK_STREAMS_COLUMNS)
+    return _with_catalogue(with_share, tracks, artists)
 
 
 def top_artists(artists: DataFrame, tracks: DataFrame, albums: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tunefold.operators import top_k, top_k_with_rest
 from tunefold.plans import duckdb_text as _sql
 from tunefold.plans import gold as _gold
 from tunefold.plans.views import rows_of_latest_date
+from tunefold.session import checkpoint_root
 
 DateLike = dt.date | str
 
@@ -122,7 +123,10 @@ def artist_leaderboard(s: DataFrame, k: int = 20) -> DataFrame:
 
 def artist_market_share(s: DataFrame, k: int = 10, rest_label: str = "Autres") -> DataFrame:
     """Share of plays of the ``k`` biggest artists, the others folded into one slice."""
-    slices = top_k_with_rest(_artist_totals(s), "artist_name", "streams", _by_streams(), k, rest_label)
+    checkpoint_root(s.sparkSession)
+    # one row per artist, stored: the top slices and the rest both start from it
+    totals = _artist_totals(s).checkpoint()
+    slices = top_k_with_rest(totals, "artist_name", "streams", _by_streams(), k, rest_label)
     # the slices partition every artist group, so their sum is the total of s; at most k + 1 rows
     total = F.sum("streams").over(Window.partitionBy())
     return slices.select(

@@ -1,129 +1,24 @@
-"""Merged nested schemas of landed response items, per resource.
-
-Each task walks the JSON items of its Arrow batches and emits one row per (resource, field
-path, JSON kind) with the number of items holding it; Spark then merges the kinds of every
-path across the whole table with an aggregation, so the inference is as parallel as the
-pages are and no item leaves its task. Paths use dots for object fields and ``[]`` for array
-elements (``album.artists[].id``).
-"""
+"""Merged nested schemas of landed response items, per resource."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tunefold.plans import ingest
 
-FIELD_ROWS = "resource string, path string, kind string, items long"
-
-def item_walker():
-    """The per-task walker, built as a closure so it ships to Python workers by value.
-
-    Workers then need only pandas and the standard library, not this package.
-    """
-
-    def kinds(value, path, out):
-        if value is None:
-            out.add((path, "null"))
-        elif isinstance(value, bool):
-            out.add((path, "boolean"))
-        elif isinstance(value, int):
-            out.add((path, "long"))
-        elif isinstance(value, float):
-            out.add((path, "double"))
-        elif isinstance(value, str):
-            out.add((path, "string"))
-        elif isinstance(value, list):
-            out.add((path, "array"))
-            for v in value:
-                kinds(v, f"{path}[]", out)
-        elif isinstance(value, dict):
-            if path:
-                out.add((path, "struct"))
-            for k, v in value.items():
-                kinds(v, f"{path}.{k}" if path else k, out)
-
-    def walk(batches):
-        import json as json_
-        from collections import Counter as Counter_
-
-        import pandas as pd_
-
-        for pdf in batches:
-            counts = Counter_()
-            for resource, item in zip(pdf["resource"], pdf["item"]):
-                try:
-                    doc = json_.loads(item)
-                except (TypeError, ValueError):
-                    continue
-                seen = set()
-                kinds(doc, "", seen)
-                for path, kind in seen:
-                    counts[(resource, path, kind)] += 1
-            yield pd_.DataFrame(
-                [(r, p, k, n) for (r, p, k), n in counts.items()],
-                columns=["resource", "path", "kind", "items"],
-            )
-
-    return walk
-
 
 def infer_bronze_schemas(responses: DataFrame) -> DataFrame:
-    """Merged field types of all items of parseable pages, one row per (resource, field path).
+    """One row per resource: the schema that covers every item of its parseable pages.
 
-    Columns: resource, path, data_type (``bigint``, ``double``, ``boolean``, ``string``,
-    ``struct``, ``array``, or ``void`` when only nulls were seen; conflicting kinds widen to
-    ``double`` for numbers and to ``string`` otherwise), nullable, items (items holding the
-    path, counted once per item and kind).
+    Columns: resource, items (items seen) and schema, a Spark type such as
+    ``STRUCT<id: STRING, name: STRING>`` to read the resource with. Fields whose values conflict
+    are ``VARIANT``, and fields that were always null are ``VOID``.
     """
     pages = ingest.parse_pages(responses).where(F.col("ok"))
     items = pages.select("resource", F.explode("items").alias("item")).where(F.col("item").isNotNull())
-    raw = items.select("resource", "item").mapInPandas(item_walker(), FIELD_ROWS)
-    merged = raw.groupBy("resource", "path").agg(
-        F.collect_set("kind").alias("kinds"), F.sum("items").alias("items")
-    )
-    kinds = F.array_remove(F.col("kinds"), "null")
-    single = F.get(kinds, 0)
-    data_type = (
-        F.when(F.size(kinds) == 0, F.lit("void"))
-        .when((F.size(kinds) == 1) & (single == "long"), F.lit("bigint"))
-        .when(F.size(kinds) == 1, single)
-        .when(F.forall(kinds, lambda k: k.isin("long", "double")), F.lit("double"))
-        .otherwise(F.lit("string"))
-    )
-    return merged.select(
-        "resource",
-        "path",
-        data_type.alias("data_type"),
-        F.array_contains("kinds", "null").alias("nullable"),
-        F.col("items").cast("bigint").alias("items"),
+    merged = items.groupBy("resource").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.schema_of_variant_agg(F.try_parse_json("item")).alias("schema"),
     )
-
-
-def schema_from_fields(fields: list) -> T.StructType:
-    """Assemble a StructType from collected ``infer_bronze_schemas`` rows of one resource.
-
-    The rows are one per field path, so the list is small; nested paths become nested
-    structs and ``[]`` segments arrays.
-    """
-    by_path = {r["path"]: r for r in fields}
-
-    def build(prefix: str) -> T.DataType:
-        row = by_path.get(prefix)
-        kind = row["data_type"] if row else "struct"
-        if kind == "array":
-            return T.ArrayType(build(f"{prefix}[]"))
-        if kind == "struct" or prefix == "":
-            children = sorted(
-                {p[len(prefix) + 1 if prefix else 0 :].split(".")[0].split("[]")[0] for p in by_path
-                 if (p.startswith(prefix + ".") if prefix else True)}
-            )
-            return T.StructType(
-                [T.StructField(c, build(f"{prefix}.{c}" if prefix else c)) for c in children if c]
-            )
-        return {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "void": T.StringType()}.get(
-            kind, T.StringType()
-        )
-
-    return build("")
+    return merged.withColumn("schema", F.regexp_replace("schema", "OBJECT<", "STRUCT<"))

@@ -87,6 +87,15 @@ def track_streams(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _enriched_charts(spark: SparkSession, root: str) -> DataFrame:
+    return gold.enriched_charts(load_chart_files(spark, root), stg_tracks(spark, root), stg_artists(spark, root))
+
+
+def _latest_enriched_charts(spark: SparkSession, root: str) -> DataFrame:
+    newest = charts.load_chart_files(Landed(spark, root).chart_entries, latest_date_only=True)
+    return gold.enriched_charts(newest, stg_tracks(spark, root), stg_artists(spark, root))
+
+
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
     return gold.top_artists(stg_artists(spark, root), stg_tracks(spark, root), stg_albums(spark, root))
 
@@ -131,7 +140,7 @@ def lk_playlist_insights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lk_streams_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return views.lk_streams_weekly_summary(lk_streams(spark, root))
+    return views.lk_streams_weekly_summary(views.lk_streams(_latest_enriched_charts(spark, root)))
 
 
 # --- dashboard --------------------------------------------------------------------------------
@@ -142,47 +151,47 @@ def stream_calculated_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stream_kpis(track_streams(spark, root))
+    return reports.stream_kpis(_enriched_charts(spark, root))
 
 
 def streams_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return reports.streams_over_time(track_streams(spark, root))
+    return reports.streams_over_time(_enriched_charts(spark, root))
 
 
 def streams_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return reports.streams_by_country(track_streams(spark, root))
+    return reports.streams_by_country(_enriched_charts(spark, root))
 
 
 def weekly_top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return reports.weekly_top_tracks(track_streams(spark, root))
+    return reports.weekly_top_tracks(_latest_enriched_charts(spark, root))
 
 
 def top_artists_by_streams(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_artists_by_streams(track_streams(spark, root))
+    return reports.top_artists_by_streams(_enriched_charts(spark, root))
 
 
 def artist_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return reports.artist_leaderboard(track_streams(spark, root))
+    return reports.artist_leaderboard(_enriched_charts(spark, root))
 
 
 def artist_market_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.artist_market_share(track_streams(spark, root))
+    return reports.artist_market_share(_enriched_charts(spark, root))
 
 
 def artist_rank_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.artist_rank_trend(track_streams(spark, root))
+    return reports.artist_rank_trend(_enriched_charts(spark, root))
 
 
 def track_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return reports.track_leaderboard(track_streams(spark, root))
+    return reports.track_leaderboard(_enriched_charts(spark, root))
 
 
 def top_track_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_track_trend(track_streams(spark, root))
+    return reports.top_track_trend(_enriched_charts(spark, root))
 
 
 def number_one_streams(spark: SparkSession, root: str) -> DataFrame:
-    return reports.number_one_streams(track_streams(spark, root))
+    return reports.number_one_streams(_enriched_charts(spark, root))
 
 
 def monthly_releases_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +273,7 @@ def chart_track_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_to_chart_lag(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.release_to_chart_lag(track_streams(spark, root))
+    return analytics.release_to_chart_lag(_enriched_charts(spark, root))
 
 
 def market_weekly_movers(spark: SparkSession, root: str) -> DataFrame:
@@ -276,11 +285,11 @@ def label_market_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_tracks_per_country_month(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_tracks_per_country_month(track_streams(spark, root))
+    return analytics.top_tracks_per_country_month(_enriched_charts(spark, root))
 
 
 def explicit_share_by_market(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.explicit_share_by_market(track_streams(spark, root))
+    return analytics.explicit_share_by_market(_enriched_charts(spark, root))
 
 
 def catalogue_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -293,12 +302,12 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_genre_streams(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_genre_streams(
-        track_streams(spark, root), stg_tracks(spark, root), latest_artist_profiles(spark, root)
+        _enriched_charts(spark, root), stg_tracks(spark, root), latest_artist_profiles(spark, root)
     )
 
 
 def artist_country_reach(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.artist_country_reach(track_streams(spark, root), stg_tracks(spark, root))
+    return analytics.artist_country_reach(_enriched_charts(spark, root), stg_tracks(spark, root))
 
 
 def playlist_owner_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -332,7 +341,7 @@ def chart_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_stream_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_stream_kpis(track_streams(spark, root))
+    return analytics.approx_stream_kpis(_enriched_charts(spark, root))
 
 
 def approx_stream_quantiles(spark: SparkSession, root: str) -> DataFrame:
