@@ -139,9 +139,9 @@ def playlist_projection(playlists: DataFrame) -> DataFrame:
     )
 
 
-def latest_artist_profiles(profiles: DataFrame) -> DataFrame:
-    """Latest batch-looked-up profile per artist: popularity, followers and genres."""
-    flat = _valid(profiles).select(
+def profile_projection(profiles: DataFrame) -> DataFrame:
+    """Flat profile columns from batch look-ups, before deduplication."""
+    return _valid(profiles).select(
         "id",
         strip_text("name").alias("name"),
         "popularity",
@@ -150,7 +150,11 @@ def latest_artist_profiles(profiles: DataFrame) -> DataFrame:
         list_size("genres").alias("genre_count"),
         F.col("_extraction_timestamp").alias("extraction_timestamp"),
     )
-    return _latest(flat)
+
+
+def latest_artist_profiles(profiles: DataFrame) -> DataFrame:
+    """Latest batch-looked-up profile per artist: popularity, followers and genres."""
+    return _latest(profile_projection(profiles))
 
 
 def write_silver(df: DataFrame, path: str) -> None:

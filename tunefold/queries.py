@@ -18,6 +18,8 @@ from tunefold.plans import (
     incremental,
     ingest,
     lakehouse,
+    landing,
+    markets,
     quality,
     reports,
     schema_inference,
@@ -352,6 +354,23 @@ def approx_monthly_track_reach(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_monthly_track_reach(load_chart_files(spark, root))
 
 
+def stream_kpi_cube(spark: SparkSession, root: str) -> DataFrame:
+    return markets.stream_kpi_cube(load_chart_files(spark, root))
+
+
+def market_local_share(spark: SparkSession, root: str) -> DataFrame:
+    return markets.market_local_share(load_chart_files(spark, root))
+
+
+def match_uncatalogued_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return markets.match_uncatalogued_tracks(load_chart_files(spark, root), stg_tracks(spark, root))
+
+
+def streams_with_artist_popularity(spark: SparkSession, root: str) -> DataFrame:
+    profiles = silver.profile_projection(Landed(spark, root).artist_profiles)
+    return markets.streams_with_artist_popularity(load_chart_files(spark, root), stg_tracks(spark, root), profiles)
+
+
 # --- history, graph, refresh ------------------------------------------------------------------
 
 
@@ -359,6 +378,20 @@ def artist_name_history(spark: SparkSession, root: str) -> DataFrame:
     return history.artist_name_history(Landed(spark, root).artist_snapshots)
 
 
+def catalogue_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions of albums and tracks over all their feeds."""
+    landed = Landed(spark, root)
+    albums = silver.album_projection(landed.album_snapshots).unionByName(
+        silver.album_projection(landed.artist_album_snapshots)
+    )
+    tracks = silver.track_projection(landed.track_snapshots).unionByName(
+        silver.track_projection(landed.album_track_snapshots)
+    )
+    return history.catalogue_changes(albums, "album", history.ALBUM_CHANGE_FIELDS).unionByName(
+        history.catalogue_changes(tracks, "track", history.TRACK_CHANGE_FIELDS)
+    )
+
+
 def artist_credit_components(spark: SparkSession, root: str) -> DataFrame:
     landed = Landed(spark, root)
     lists = graph.credit_lists(
@@ -466,3 +499,10 @@ def stream_search_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_bronze_schemas(spark: SparkSession, root: str) -> DataFrame:
     return schema_inference.infer_bronze_schemas(Landed(spark, root).api_responses)
+
+
+def land_bronze_records(spark: SparkSession, root: str) -> DataFrame:
+    """Land all response pages in a new folder and read the records back."""
+    folder = scratch_dir(spark, "bronze")
+    landing.land_bronze(Landed(spark, root).api_responses, stg_albums(spark, root), folder)
+    return landing.landed_records(spark, folder)
