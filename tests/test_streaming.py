@@ -78,3 +78,27 @@ def test_page_stream_holds_requests_until_settled(spark, mid_root):
     got = sorted(map(tuple, sink.records().collect()))
     want = sorted(map(tuple, queries.unpack_search_pages(spark, mid_root).collect()))
     assert got == want
+
+
+def test_chart_batch_reads_only_the_dates_it_touches(spark, small_root):
+    entries = read_landed(spark, small_root, "chart_entries")
+    dated = entries.withColumn("date", streaming_charts.file_date())
+    dates = sorted(r[0] for r in dated.select("date").distinct().collect() if r[0] != streaming_charts.NO_DATE)
+    sink = streaming_charts.ChartStreamSink(spark, tempfile.mkdtemp(prefix="stream-dates-"))
+    sink.process(dated.where(F.col("date") != dates[0]).drop("date"), 0)
+    sink.process(dated.where(F.col("date") == dates[0]).drop("date"), 1)
+    read = sink.landed_rows(entries.schema).where(F.col("file_date") == dates[0])
+    assert read.inputFiles() and "PartitionFilters: [isnotnull(file_date" in read._jdf.queryExecution().toString()
+    assert oracle.compare(sink.read("charts", charts.CHART_COLUMNS), small_root, charts.LOAD_CHART_FILES_SQL) == []
+
+
+def test_chart_stream_restarts_without_new_files(spark, small_root):
+    work = tempfile.mkdtemp(prefix="stream-idle-")
+    source = os.path.join(small_root, "chart_entries*.parquet")
+    counts = []
+    for _ in range(2):
+        sink = streaming_charts.ChartStreamSink(spark, f"{work}/out", track_totals=True)
+        streaming_charts.start_chart_stream(spark, source, sink, f"{work}/checkpoint").awaitTermination()
+        counts.append([sink.read("charts", charts.CHART_COLUMNS).count(),
+                       sink.read("track_country_totals", streaming_charts.TRACK_TOTAL_COLUMNS).count()])
+    assert counts[0] == counts[1] and min(counts[0]) > 0

@@ -62,15 +62,17 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.columns)
 
-    def replace_partitions(self, rows: DataFrame, staging: str, cleared: Iterable[tuple] = ()) -> None:
-        """Replace the partitions present in ``rows`` and clear the ``cleared`` ones.
+    def replace_partitions(self, rows: DataFrame, staging: str, touched: Iterable[tuple] = ()) -> None:
+        """Replace the partitions present in ``rows`` and clear the other ``touched`` ones.
 
-        ``rows`` is first written to ``staging`` (a fresh folder), then inserted with a dynamic
-        overwrite. Each cleared partition (a tuple of partition values) gets a static
+        ``rows`` is computed once, into ``staging`` (a fresh folder), then inserted with a dynamic
+        overwrite. Each touched partition (a tuple of partition values) without rows gets a static
         overwrite with no rows.
         """
         rows.select(*self.columns).write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging).select(*self.columns)
+        present = {tuple(r) for r in staged.select(*self.partition_cols).distinct().collect()}
+        cleared = [values for values in touched if tuple(values) not in present]
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:

@@ -3,10 +3,10 @@
 Pages of one request may land in any order and in different micro-batches, so a request is
 held until its outcome can no longer change: page 0 is present and reading stops at a failed
 page, an empty page, a page without ``next`` or the page cap, with every page before it
-present. Each micro-batch is written to the job's landed copy under ``epoch=<batch id>``
-(a replayed batch replaces itself); the requests it touches are grouped into hash buckets
-and the records of those buckets are recomputed from the landed copy and replaced, so no
-record is ever emitted twice. ``finish`` releases the requests still held when the input
+present. Each micro-batch is written to the job's landed copy, partitioned by a hash bucket of
+the request and ``epoch=<batch id>`` (a replayed batch replaces itself). Only the buckets it
+touches are read back, and their records are recomputed and replaced, so no record is ever
+emitted twice. ``finish`` releases the requests still held when the input
 ends, reading them under the batch rules (a missing page ends a request).
 """
 
@@ -44,20 +44,20 @@ class SearchPageSink:
         return out.withColumn("request_bucket", request_bucket())
 
     def _rebuild(self, buckets: list[int], settled_only: bool) -> None:
-        seen = self.spark.read.parquet(self.landed).drop("epoch")
-        records = self._records(seen.where(request_bucket().isin(buckets)), settled_only)
+        seen = self.spark.read.parquet(self.landed).where(F.col("request_bucket").isin(buckets))
+        records = self._records(seen.drop("epoch", "request_bucket"), settled_only)
         if self._table is None:
             self._table = PartitionedTable(self.spark, f"{self.root}/records", records.schema, ["request_bucket"])
-        present = {r[0] for r in records.select("request_bucket").distinct().collect()}
-        cleared = [(b,) for b in buckets if b not in present]
-        self._table.replace_partitions(records, f"{self.root}/staging/{uuid.uuid4().hex[:12]}", cleared)
+        self._table.replace_partitions(records, f"{self.root}/staging/{uuid.uuid4().hex[:12]}", [(b,) for b in buckets])
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         (
-            batch.withColumn("epoch", F.lit(epoch_id))
+            batch.withColumn("request_bucket", request_bucket())
+            .withColumn("epoch", F.lit(epoch_id))
+            .hint("rebalance", "request_bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
+            .partitionBy("request_bucket", "epoch")
             .parquet(self.landed)
         )
         # the touched buckets are a short list
