@@ -9,12 +9,15 @@ so a rerun on the same input gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.plans import charts, gold, quality, silver, views
+from tunefold.plans import charts, gold, history, landing, quality, silver, views
+from tunefold.sources.bronze import read_bronze
 from tunefold.sources.landed import Landed
+from tunefold.sources.schemas import bronze_schema
 
 TABLE_ORDER = (
     "charts",
@@ -45,20 +48,37 @@ def build_lakehouse(
     Returns one row per output table with its row count. With ``fail_on_quality`` the run
     raises after writing the report when any rule fails.
     """
-    landed = Landed(spark, root)
+    return refresh_tables(spark, Landed(spark, root), warehouse, as_of, run_checks, fail_on_quality, shared_views)
+
+
+def refresh_tables(
+    spark: SparkSession,
+    landed: Landed | SimpleNamespace,
+    warehouse: str,
+    as_of: dt.date | str = gold.DEFAULT_AS_OF,
+    run_checks: bool = True,
+    fail_on_quality: bool = False,
+    shared_views: bool = False,
+) -> DataFrame:
+    """``build_lakehouse`` over landed tables given as attributes."""
     base = warehouse.rstrip("/")
     paths = {name: f"{base}/{layer}/{name}" for name, layer in _layers().items()}
 
-    charts.write_chart_table(charts.load_chart_files(landed.chart_entries), paths["charts"])
-    silver.write_silver(silver.stg_artists(landed.artist_snapshots), paths["stg_artists"])
-    silver.write_silver(silver.stg_albums(landed.album_snapshots), paths["stg_albums"])
-    silver.write_silver(
-        silver.stg_tracks(landed.track_snapshots, landed.album_track_snapshots), paths["stg_tracks"]
-    )
-    silver.write_silver(silver.stg_playlists(landed.playlist_snapshots), paths["stg_playlists"])
+    sources = {
+        "charts": charts.load_chart_files(landed.chart_entries),
+        "stg_artists": silver.stg_artists(landed.artist_snapshots),
+        "stg_albums": silver.stg_albums(landed.album_snapshots),
+        "stg_tracks": silver.stg_tracks(landed.track_snapshots, landed.album_track_snapshots),
+        "stg_playlists": silver.stg_playlists(landed.playlist_snapshots),
+    }
+    for name, rows in sources.items():
+        write = charts.write_chart_table if name == "charts" else silver.write_silver
+        write(rows, paths[name])
 
     def saved(name: str) -> DataFrame:
-        return spark.read.parquet(paths[name])
+        # A partitioned table without rows has no file to take a schema from.
+        reader = spark.read.schema(sources[name].schema) if name in sources else spark.read
+        return reader.parquet(paths[name])
 
     gold.write_gold(gold.track_streams(saved("charts"), saved("stg_tracks"), saved("stg_artists")), paths["track_streams"])
     gold.write_gold(gold.top_artists(saved("stg_artists"), saved("stg_tracks"), saved("stg_albums")), paths["top_artists"])
@@ -85,6 +105,54 @@ def build_lakehouse(
     )
 
 
+#: Where the records of each bronze resource stand in for a landed table.
+BRONZE_TABLES = {
+    "artist_snapshots": "artists",
+    "album_snapshots": "albums",
+    "artist_album_snapshots": "artist_albums",
+    "track_snapshots": "tracks",
+    "album_track_snapshots": "album_tracks",
+    "playlist_snapshots": "playlists",
+    "artist_profiles": "artist_enriched",
+}
+
+
+def refresh_from_responses(
+    spark: SparkSession,
+    responses: DataFrame,
+    chart_entries: DataFrame,
+    bronze: str,
+    warehouse: str,
+    as_of: dt.date | str = gold.DEFAULT_AS_OF,
+    fail_on_quality: bool = False,
+) -> DataFrame:
+    """Rebuild everything from landed response pages and chart rows, without snapshot tables.
+
+    The records go to the new folder ``bronze`` as NDJSON and are read back as the snapshots. Besides
+    the tables of ``build_lakehouse`` this writes the full albums, the latest artist profiles and the
+    history of artist names. Returns one row per table with its row count.
+    """
+    albums = silver.stg_albums(landing.bronze_records(responses.where(F.col("resource") == "albums"), "albums", None))
+    landing.land_bronze(responses, albums, bronze)
+    tables = {
+        table: read_bronze(spark, bronze, resource, bronze_schema(resource)).select(*bronze_schema(resource).names)
+        for table, resource in BRONZE_TABLES.items()
+    }
+    landed = SimpleNamespace(chart_entries=chart_entries, **tables)
+    counts = refresh_tables(spark, landed, warehouse, as_of, fail_on_quality=fail_on_quality)
+    more = {
+        "stg_albums_full": silver.stg_albums_full(landed.album_snapshots, landed.artist_album_snapshots),
+        "latest_artist_profiles": silver.latest_artist_profiles(landed.artist_profiles),
+        "artist_name_history": history.artist_name_history(landed.artist_snapshots),
+    }
+    added = []
+    for name, rows in more.items():
+        path = f"{warehouse.rstrip('/')}/silver/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        added.append((name, spark.read.parquet(path).count()))
+    return counts.unionByName(spark.createDataFrame(added, counts.schema))
+
+
 def _layers() -> dict[str, str]:
     layers = {"charts": "bronze"}
     layers.update({t: "silver" for t in ("stg_artists", "stg_albums", "stg_tracks", "stg_playlists")})

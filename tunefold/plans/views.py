@@ -118,6 +118,49 @@ def publish_views(spark: SparkSession, marts: dict[str, DataFrame], shared: bool
     return list(built)
 
 
+#: The stored text of each view; ``{db}`` is the database that holds the marts.
+STORED_VIEWS = {
+    "lk_streams": """SELECT *, date_format(chart_date, 'MMM yyyy') AS month_label,
+        CAST(round(CAST(streams AS DECIMAL(20, 0)) / 1000000, 2) AS DOUBLE) AS streams_m,
+        CASE WHEN rank = 1 THEN '#1' WHEN rank <= 3 THEN 'Top 3' WHEN rank <= 10 THEN 'Top 10'
+             WHEN rank <= 50 THEN 'Top 50' ELSE 'Top 200' END AS rank_bucket
+        FROM {db}.track_streams""",
+    "lk_artists": """SELECT artist_id, artist_name, web_url, image_url, total_tracks, avg_track_duration_min,
+        explicit_track_count,
+        (2000 * explicit_track_count + total_tracks) DIV nullif(2 * total_tracks, 0) / 10D AS pct_explicit,
+        total_albums, first_album_date, latest_album_date, career_span_years
+        FROM {db}.top_artists""",
+    "lk_album_trends": "SELECT * EXCEPT (primary_artist_id) FROM {db}.album_trends",
+    "lk_release_patterns": "SELECT * EXCEPT (primary_artist_id) FROM {db}.release_patterns",
+    "lk_playlist_insights": """SELECT *, if(is_public, 'Publique', 'Privée') AS visibilite,
+        if(is_collaborative, 'Collaborative', 'Solo') AS type_edition
+        FROM {db}.playlist_insights""",
+    "lk_streams_weekly_summary": """SELECT chart_date, country, rank, track_name, artist_names, streams, peak_rank,
+        weeks_on_chart, rank_bucket
+        FROM {db}.lk_streams WHERE chart_date = (SELECT max(chart_date) FROM {db}.lk_streams)
+        ORDER BY country NULLS LAST, rank NULLS LAST""",
+}
+
+
+def publish_stored_views(spark: SparkSession, marts: dict[str, DataFrame], database: str, location: str) -> DataFrame:
+    """Save the marts as tables of ``database`` and put the six serving views over them.
+
+    The views are stored in the catalog and hold no rows, so other sessions see each mart as it was
+    last saved; with a metastore they outlive the application. ``location`` is the folder of
+    a database that does not exist yet. Publishing again replaces the marts and the views and
+    leaves other tables alone. Returns the rows and columns of each view as a new session reads it.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    for name, rows in marts.items():
+        rows.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    for view, text in STORED_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {text.format(db=database)}")
+    reader = spark.newSession()
+    found = [(view, reader.table(f"{database}.{view}")) for view in STORED_VIEWS]
+    sizes = [(view, rows.count(), len(rows.columns)) for view, rows in found]
+    return spark.createDataFrame(sizes, "view_name string, row_count bigint, column_count int")
+
+
 # Reference statements (DuckDB) of what the views return, used by the tests.
 _RANK_BUCKET_SQL = (
     "CASE WHEN rank = 1 THEN '#1' WHEN rank <= 3 THEN 'Top 3' WHEN rank <= 10 THEN 'Top 10' "

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunefold.plans import (
     analytics,
     charts,
+    forecast,
     gold,
     graph,
     history,
@@ -358,6 +359,10 @@ def stream_kpi_cube(spark: SparkSession, root: str) -> DataFrame:
     return markets.stream_kpi_cube(load_chart_files(spark, root))
 
 
+def forecast_chart_streams(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_chart_streams(load_chart_files(spark, root))
+
+
 def market_local_share(spark: SparkSession, root: str) -> DataFrame:
     return markets.market_local_share(load_chart_files(spark, root))
 
@@ -411,6 +416,25 @@ def build_lakehouse(spark: SparkSession, root: str) -> DataFrame:
     return lakehouse.build_lakehouse(spark, root, scratch_dir(spark, "lakehouse"))
 
 
+def refresh_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh from response pages and chart rows alone, into fresh folders."""
+    landed = Landed(spark, root)
+    folders = scratch_dir(spark, "response-bronze"), scratch_dir(spark, "response-lakehouse")
+    return lakehouse.refresh_from_responses(spark, landed.api_responses, landed.chart_entries, *folders)
+
+
+def publish_serving_views(spark: SparkSession, root: str) -> DataFrame:
+    """Save the five marts in the database ``tunefold_serving`` and publish the views over them."""
+    marts = {
+        "track_streams": track_streams(spark, root),
+        "top_artists": top_artists(spark, root),
+        "album_trends": album_trends(spark, root),
+        "release_patterns": release_patterns(spark, root),
+        "playlist_insights": playlist_insights(spark, root),
+    }
+    return views.publish_stored_views(spark, marts, "tunefold_serving", scratch_dir(spark, "serving"))
+
+
 # --- incremental jobs -------------------------------------------------------------------------
 
 
