@@ -46,6 +46,17 @@ def test_classes_match_brute_force(make_docs, monkeypatch, n, percent, tile):
     assert len(found) == len(rows)
 
 
+def test_chains_across_blocks_stay_whole(make_docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", 2)  # a block for each document of a region of three
+    rows = []
+    for chain in range(40):
+        words = [f"c{chain}w{i}" for i in range(48)]
+        # The first two are linked by the last alone.
+        rows += [(3 * chain + i, " ".join(part)) for i, part in enumerate([words[:40], words[8:], words[4:44]])]
+    found = jaccard_join.similar_documents(make_docs(rows), 1, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == classes(rows, 1, 80)
+
+
 def without_repeats(rows, length=50):
     first, out = {}, {}
     for i, text in sorted(rows):

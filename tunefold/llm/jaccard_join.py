@@ -212,7 +212,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     nodes = near.select(F.col("u").alias("node")).union(near.select("v")).distinct()
     regions = connected_components(nodes, near).select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
     links = saved(join_regions(docs, saved(regions, "regions"), words, percent), "links")
-    linked = connected_components(links.select(F.col("u").alias("node")), links)
+    ends = links.select(F.col("u").alias("node")).union(links.select("v"))
+    linked = connected_components(ends, links)
     named = classes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return sets.join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
