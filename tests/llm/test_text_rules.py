@@ -44,6 +44,15 @@ def test_documents_of_frequent_lines_are_rejected_and_copies_are_not(make_docs):
     assert kept == {*range(40), *range(300, 350)}
 
 
+def test_inner_lines_of_a_fixed_block_are_frequent(make_docs):
+    rng = random.Random(11)
+    menu = "\n".join(prose(rng, 12) for _ in range(6))
+    rows = [(i, f"{prose(rng, 3)}\n{menu}\n{prose(rng, 3)}") for i in range(25)]
+    rows += [(100 + i, f"{menu}\n{prose(rng, 90)}") for i in range(5)]
+    kept = {r.doc_id for r in quality.keep_good_documents(make_docs(rows)).collect()}
+    assert kept == set(range(100, 105))
+
+
 def test_lines_of_many_sites_are_cut(make_docs):
     rng = random.Random(3)
     rows = [(i, f"Shared notice\n{prose(rng, 9)}\n\n{prose(rng, 9)}", f"site{i % 8}") for i in range(32)]

@@ -66,14 +66,13 @@ def _with_twin(ordered: str) -> Column:
 def boilerplate_share(docs: DataFrame, host: str = "source", line_limit: int = 20) -> DataFrame:
     """doc_id and the share of its characters in lines that over ``line_limit`` documents of its host hold.
 
-    Documents are told apart by the lines around the shared one, so copies of one text count
-    once. Only documents with such lines have a row. Rows that share a doc_id are judged
-    together.
+    Copies of one whole text count once. Only documents with such lines have a row. Rows that
+    share a doc_id are judged together.
     """
     lines = document_lines(docs, host)
-    # One row for each line and surrounding leaves every task, however often a line occurs.
+    # One row for each line and text leaves every task, however often the text repeats the line.
     frequent = (
-        lines.groupBy("site", "line", "around")
+        lines.groupBy("site", "line", "body")
         .agg(F.lit(1).alias("one"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("documents"))
