@@ -68,6 +68,14 @@ def test_lines_of_many_sites_are_cut(make_docs):
     assert found[0].line == "x"
 
 
+def test_notices_of_several_lines_are_cut_whole(make_docs):
+    rng = random.Random(12)
+    notice = "\n".join(prose(rng, 4) for _ in range(5))
+    rows = [(i, f"{prose(rng, 9)}\n{notice}\n{prose(rng, 9)}", f"site{i}") for i in range(8)]
+    found = {r.doc_id: r for r in line_dedup.remove_boilerplate_lines(make_docs(rows)).collect()}
+    assert all(found[i].text == t.replace(f"{notice}\n", "") and found[i].n_removed_lines == 5 for i, t, _ in rows)
+
+
 def test_empty_tables(make_docs):
     assert quality.judge_documents(make_docs([])).count() == 0
     assert line_dedup.remove_boilerplate_lines(make_docs([])).count() == 0

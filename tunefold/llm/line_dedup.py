@@ -18,27 +18,27 @@ DOUBT = 0.15
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = 8) -> DataFrame:
-    """``line`` keys found on at least ``min_sites`` sites, in at least as many surroundings.
+    """``line`` keys found on at least ``min_sites`` sites, in at least as many different texts.
 
     The second condition leaves alone the lines of a document that was copied from site to site
-    as a whole: there the lines around it are copied too.
+    as a whole.
     """
-    lines = document_lines(docs, site).select("line", "site", "around")
-    # A line's repeats on one site and in one surrounding are merged before any sketch is built.
-    distinct = lines.groupBy("line", "site", "around").agg(F.lit(1).alias("one"))
+    lines = document_lines(docs, site).select("line", "site", "body")
+    # A line's repeats on one site and in one text are merged before any sketch is built.
+    distinct = lines.groupBy("line", "site", "body").agg(F.lit(1).alias("one"))
     spread = distinct.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("around", F.lit(SKETCH_BITS))).alias("surroundings"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("body", F.lit(SKETCH_BITS))).alias("texts"),
     )
     low, high = min_sites * (1 - DOUBT), min_sites * (1 + DOUBT)
-    least = F.least("sites", "surroundings")
+    least = F.least("sites", "texts")
     clear = spread.where(least > high).select("line")
     near = spread.where((least >= low) & (least <= high)).select("line")
     exact = (
         distinct.join(near, "line", "left_semi")
         .groupBy("line")
-        .agg(F.countDistinct("site").alias("sites"), F.countDistinct("around").alias("surroundings"))
-        .where(F.least("sites", "surroundings") >= min_sites)
+        .agg(F.countDistinct("site").alias("sites"), F.countDistinct("body").alias("texts"))
+        .where(F.least("sites", "texts") >= min_sites)
         .select("line")
     )
     return clear.unionByName(exact)

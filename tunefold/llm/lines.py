@@ -1,4 +1,4 @@
-"""Lines of documents as rows, with a hash of what surrounds each line."""
+"""Lines of documents as rows, with a hash of the whole text that each line stands in."""
 
 from __future__ import annotations
 
@@ -23,35 +23,21 @@ def has_word(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row per line that holds a word: doc_id, site, line, around, body, chars.
+    """One row per line that holds a word: doc_id, site, line, body, chars.
 
-    ``line`` is the ``line_key`` and ``around`` hashes the keys of the lines before and after it.
-    Copies of one text share ``around``; boilerplate, which stands among unrelated lines, does
-    not. ``body`` hashes the keys of all lines of the text. Null text has no lines; a null site counts as a site of its own, ``''``.
+    ``line`` is the ``line_key`` and ``body`` hashes the keys of all lines of the text in order, so
+    that copies of one text share it. Null text has no lines; a null site counts as a site of its
+    own, ``''``.
     """
     trimmed = F.transform(F.split(F.lower("text"), "\n"), lambda x: F.btrim(x, F.lit(EDGES)))
     keyed = docs.select(
         "doc_id",
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.transform(
-            F.array_remove(trimmed, ""), lambda x: F.struct(F.xxhash64(x).alias("key"), F.length(x).alias("chars"))
+            F.array_remove(trimmed, ""), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars"))
         ).alias("lines"),
     ).where("text is not null")
-    keyed = keyed.select("doc_id", "site", "lines", F.xxhash64("lines.key").alias("body"))
-    edge = F.array(F.lit(None).cast("bigint"))
-    keys = F.col("lines.key")
-    zipped = F.arrays_zip(
-        keys.alias("line"),
-        F.col("lines.chars").alias("chars"),
-        F.concat(edge, keys).alias("before"),
-        F.concat(F.slice(keys, 2, F.greatest(F.size("lines"), F.lit(1))), edge).alias("after"),
-    )
-    rows = keyed.select("doc_id", "site", "body", F.explode(zipped).alias("x")).where("x.line is not null")
-    return rows.select(
-        "doc_id",
-        "site",
-        F.col("x.line").alias("line"),
-        F.xxhash64("x.before", "x.after").alias("around"),
-        "body",
-        F.col("x.chars").alias("chars"),
-    )
+    # The hash is a projection below the explode, so it is computed once per text.
+    whole = keyed.select("doc_id", "site", F.xxhash64("lines.line").alias("body"), "lines")
+    rows = whole.select("doc_id", "site", "body", F.explode("lines").alias("x"))
+    return rows.select("doc_id", "site", "x.line", "body", "x.chars")
