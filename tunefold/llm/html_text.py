@@ -48,15 +48,28 @@ def page_blocks(page: str) -> list[tuple[str, str, bool, bool]]:
 
     ``place`` names the open elements around the block. Unclosed and stray tags are tolerated:
     an end tag closes up to its nearest open element, and one without an element is ignored.
+    An element around the page's main article is no side part, whatever its name says. That
+    article is the one with the most text outside its own side parts; articles that are named
+    like a side part, such as single comments, come last. One inside a side part, with less text than
+    the page has outside all of them, is a teaser and changes nothing.
     """
-    stack: list[tuple[str, str, bool, bool]] = []
-    blocks, parts, at = [], [], 0
+    # Open elements: tag, name, number of the side part or 0, number of the article or 0.
+    stack: list[tuple[str, str, int, int]] = []
+    found, parts, at, opened = [], [], 0, 0
+    articles: dict[int, tuple[bool, set[int]]] = {}  # not named as a side part, side parts around it
+    sizes: Counter[int] = Counter()
 
     def flush() -> None:
         text = " ".join(entities.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((("/".join(x[1] for x in stack)), text, any(x[2] for x in stack), any(x[3] for x in stack)))
+            sides = {x[2] for x in stack if x[2]}
+            found.append(("/".join(x[1] for x in stack), text, sides, any(x[3] for x in stack)))
+            for _, _, side, article in reversed(stack):
+                if side:
+                    break
+                if article:
+                    sizes[article] += len(text)
 
     for match in MARKUP.finditer(page):
         parts.append(page[at : match.start()])
@@ -77,13 +90,19 @@ def page_blocks(page: str) -> list[tuple[str, str, bool, bool]]:
             if stack and stack[-1][0] == "p":  # a block ends an open paragraph
                 stack.pop()
             names = " ".join(a or b or c for a, b, c in NAMES.findall(match[4])) if match[4] else ""
-            article = tag in ("article", "main")
+            article, named = tag in ("article", "main"), bool(names and ASIDE_WORDS.search(names))
             inside = article or any(x[3] for x in stack)
-            aside = tag in ASIDE or (tag == "header" and not inside) or (not article and bool(ASIDE_WORDS.search(names)))
-            stack.append((tag, f"{tag}.{names}" if names else tag, aside, article))
+            aside = tag in ASIDE or (tag == "header" and not inside) or (named and not article and tag not in ("html", "body"))
+            opened += 1
+            if article:
+                articles[opened] = (not named, {x[2] for x in stack if x[2]})
+            stack.append((tag, f"{tag}.{names}" if names else tag, opened * aside, opened * article))
     parts.append(page[at:])
     flush()
-    return blocks
+    main = max(sizes, key=lambda a: (articles[a][0], sizes[a]), default=0)
+    plain = sum(len(text) for _, text, sides, article in found if not sides and not article)
+    around = articles[main][1] if main and sizes[main] > plain else set()
+    return [(place, text, not sides <= around, article) for place, text, sides, article in found]
 
 
 def _tokens(blocks: list[tuple[str, str, bool, bool]]) -> list[tuple[int, int]]:
