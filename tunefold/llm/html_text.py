@@ -105,6 +105,12 @@ def page_blocks(page: str) -> list[tuple[str, str, bool, bool]]:
     return [(place, text, not sides <= around, article) for place, text, sides, article in found]
 
 
+def _in_article(blocks: list[tuple[str, str, bool, bool]]) -> list[bool]:
+    """Whether each block may be main text: no side part and, where the page marks an article, in it."""
+    marked = any(article and not aside for _, _, aside, article in blocks)
+    return [not aside and (article or not marked) for _, _, aside, article in blocks]
+
+
 def _tokens(blocks: list[tuple[str, str, bool, bool]]) -> list[tuple[int, int]]:
     """For each block the tokens of its place and of its text there."""
 
@@ -119,14 +125,19 @@ def _host(url: str) -> Column:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """``host, page, token, n, position``: how often, and where first, a page holds each token."""
+    """``host, page, token, n, position``: how often, and where first, a page holds each token.
+
+    ``page`` hashes the text of the article, so pages that show one article in other surroundings share it.
+    """
 
     def count(batches):
         for batch in batches:
             rows = []
             for host, page in zip(batch["host"], batch["html"]):
-                own = [t for pair in _tokens(page_blocks(page)) for t in pair]
-                key, first = xxhash.xxh64_intdigest(page) - 2**63, {t: i for i, t in reversed(list(enumerate(own)))}
+                blocks = page_blocks(page)
+                own = [t for pair in _tokens(blocks) for t in pair]
+                text = "\n".join(b[1] for b, inside in zip(blocks, _in_article(blocks)) if inside)
+                key, first = xxhash.xxh64_intdigest(text) - 2**63, {t: i for i, t in reversed(list(enumerate(own)))}
                 rows += [(host, key, t, n, first[t]) for t, n in Counter(own).items()]
             yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "position"])
 
@@ -138,7 +149,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """``host, template``: for each host the tokens of its valid classes, with class and place.
 
     An occurrence vector is told by a combined hash of page and count, so that the pages of one
-    host never have to meet in one task. Copies of a page count once.
+    host never have to meet in one task. Pages with the same article count once.
     """
     tokens = saved(page_tokens(pages), "page-tokens")
     once = tokens.groupBy("host", "token", "page").agg(F.max("n").alias("n"), F.min("position").alias("position"))
@@ -163,6 +174,8 @@ def article_text(page: str, template: list[list[tuple[float, int]]]) -> str:
     A class whose tokens stand in another order on this page is not part of its template. Text
     tokens of the other classes are fixed text. What is left are slots; those inside menus,
     notices and the like are passed over, and where the page marks an article, so is the rest.
+    If fixed text makes up most of a marked article, the article itself recurs, with another date
+    or advert in it, and stays whole.
     """
     blocks = page_blocks(page)
     tokens = _tokens(blocks) if template else [(0, 0)] * len(blocks)
@@ -172,13 +185,11 @@ def article_text(page: str, template: list[list[tuple[float, int]]]) -> str:
         places = [first[t] for _, t in group if t in first]
         if places == sorted(places):
             fixed.update(t for _, t in group)
-    marked = any(article and not aside for _, _, aside, article in blocks)
-    slots = [
-        text
-        for (_, text, aside, article), (_, token) in zip(blocks, tokens)
-        if not aside and (article or not marked) and token not in fixed
-    ]
-    return "\n".join(slots)
+    slots = [(b, token) for b, (_, token), inside in zip(blocks, tokens, _in_article(blocks)) if inside]
+    known = sum(len(b[1]) for b, token in slots if token in fixed)
+    if slots and slots[0][0][3] and 2 * known > sum(len(b[1]) for b, _ in slots):
+        fixed = set()
+    return "\n".join(b[1] for b, token in slots if token not in fixed)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
