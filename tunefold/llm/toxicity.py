@@ -30,11 +30,12 @@ RIDGE = 0.1
 
 LETTERS = 27  # a to z, and 0 for everything between words
 SUSPICIOUS = re.compile(
-    r"(?<![^\W\d_])[^\W\d_](?:[.*_-][^\W\d_]){3,}(?![^\W\d_])"  # single letters with gaps
+    # single letters with gaps, or lookalikes among them
+    r"(?<![^\W_])(?=\S*[^\W\d_])(?:[^\W_]|[@$!|+])(?:[.*_-](?:[^\W_]|[@$!|+])){3,}(?![^\W_])"
     r"|[^\W\d_]*(?:[0-9@$!|+]+[^\W\d_]+)+"  # lookalikes before or inside letters
     r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"  # a letter three times in a row
 )
-SPACED_OUT = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\w)")
+SPACED_OUT = re.compile(r"(?<!\S)[\w@$!|+](?: [\w@$!|+]){3,}(?!\w)")
 #: Bytes of the word beginnings that count as features beside whole words.
 STEMS = (4, 5)
 _CLEAN = np.zeros(256, np.uint8)
@@ -74,10 +75,10 @@ def fit_letters(docs: DataFrame) -> np.ndarray:
 
 
 def restore(passage: str, letters: np.ndarray) -> str:
-    """The likeliest reading of a suspicious passage as one word.
+    """The likeliest reading of a suspicious passage, as words with a space between them.
 
     Each state is the last two letters read. A character is read as a letter it may stand for,
-    or skipped where it repeats the last letter or is a gap.
+    or skipped where it repeats the last letter or is a gap. A gap may also end a word.
     """
     beams: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     for char in passage.lower():
@@ -89,6 +90,8 @@ def restore(passage: str, letters: np.ndarray) -> str:
                      for o in options for c in [ord(o) - 96]]
             if not options or any(read.endswith(o) for o in options):
                 steps.append(((a, b), score + (STRETCHED if options else SPACED), read))
+            if not options and b:
+                steps.append(((b, 0), score + float(letters[a, b, 0]), read + " "))
             for state, value, text in steps:
                 if state not in new or value > new[state][0]:
                     new[state] = (value, text)
@@ -99,7 +102,7 @@ def restore(passage: str, letters: np.ndarray) -> str:
 def features(passage: str, letters: np.ndarray) -> set[bytes]:
     """Words of a passage in lower case and their beginnings, those of disguised words included."""
     words = passage.encode().translate(CLEAN).split()
-    words += [restore(m.group(), letters).encode() for m in SUSPICIOUS.finditer(passage)]
+    words += [w.encode() for m in SUSPICIOUS.finditer(passage) for w in restore(m.group(), letters).split()]
     return {*words, *(w[:n] + b"*" for w in words for n in STEMS if len(w) >= n)}
 
 
@@ -117,8 +120,7 @@ def text_features(letters: np.ndarray, wanted: set[bytes] | None = None) -> Call
             known[word] = frozenset(own if wanted is None else own & wanted) or none
         found = set().union(*{known[w] for w in words})
         for match in SPACED_OUT.finditer(text):
-            word = restore(match.group(), letters)
-            own = features(word, letters)
+            own = features(restore(match.group(), letters), letters)
             found |= own if wanted is None else own & wanted
         return found
 
