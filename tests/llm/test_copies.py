@@ -93,6 +93,16 @@ def test_repeated_bytes_match_brute_force(make_docs, monkeypatch, length):
     assert result == without_repeats(rows, length)
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(make_docs, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 10)  # a block for each document
+    rng = random.Random(14)
+    first, other, short = ("".join(rng.choice("abcdefgh") for _ in range(n)) for n in (80, 300, 30))
+    rows = [(1, first), (5, other[:100] + first), (5, other[100:]), (5, short)]
+    found = suffix_dedup.remove_repeats(make_docs(rows)).collect()
+    kept = sorted((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in found)
+    assert kept == sorted([(1, 0, first), (5, 80, other[:100]), (5, 0, other[100:]), (5, 0, short)])
+
+
 def test_empty_tables(make_docs):
     assert jaccard_join.similar_documents(make_docs([])).count() == 0
     assert suffix_dedup.remove_repeats(make_docs([])).count() == 0

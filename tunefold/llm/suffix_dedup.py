@@ -36,7 +36,10 @@ def short(hashes: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """``block, doc_ids, ends, body``: runs of whole documents with their UTF-8 text side by side."""
+    """``block, doc_ids, ends, body``: runs of whole documents with their UTF-8 text side by side.
+
+    ``block`` is a number of the row, also where documents share an id; it holds once the table is saved.
+    """
 
     def build(batches):
         for batch in batches:
@@ -47,17 +50,17 @@ def text_blocks(docs: DataFrame) -> DataFrame:
                 if size >= BLOCK_BYTES or i == len(bodies) - 1:
                     part, ends = bodies[start : i + 1], np.cumsum([len(b) for b in bodies[start : i + 1]])
                     row = {
-                        "block": [ids[start]],
                         "doc_ids": [_pack(np.array(ids[start : i + 1], "<i8"))],
                         "ends": [_pack(ends.astype("<i8"))],
                         "body": [_pack(np.frombuffer(b"".join(part), np.uint8))],
                     }
                     yield pa.RecordBatch.from_pydict(row, pa.schema(
-                        [("block", pa.int64()), ("doc_ids", pa.binary()), ("ends", pa.binary()), ("body", pa.binary())]))
+                        [("doc_ids", pa.binary()), ("ends", pa.binary()), ("body", pa.binary())]))
                     start, size = i + 1, 0
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return rows.mapInArrow(build, "block bigint, doc_ids binary, ends binary, body binary")
+    blocks = rows.mapInArrow(build, "doc_ids binary, ends binary, body binary")
+    return blocks.select(F.monotonically_increasing_id().alias("block"), "doc_ids", "ends", "body")
 
 
 def find_cells(body: np.ndarray, ends: np.ndarray, length: int):
