@@ -1,8 +1,8 @@
 """Gold marts: enriched chart fact, artist activity, album trends, release patterns, playlists.
 
 Aggregations run before joins wherever the result allows it, totals used as denominators
-come from map-side aggregates joined back rather than from partition-wide windows, and the
-only row-level windows are over partitions whose size is bounded by a chart or a month.
+come from map-side aggregates joined back rather than from partition-wide windows, and running
+totals are parallel prefix sums.
 """
 
 from __future__ import annotations
@@ -102,8 +102,8 @@ def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> D
     """Every chart row enriched with catalogue details, running plays and monthly share.
 
     - ``cumulative_streams`` runs per (track_id, country) ordered by chart_date, chart_type,
-      rank, streams (nulls first); it is built from per-date totals so that a track with a
-      very long chart history, or the blank track id, never forces one huge window task.
+      rank, streams (nulls first); a parallel prefix sum spreads a track with a very long
+      chart history, or the blank track id, over many tasks.
     - ``pct_monthly_streams`` divides by the (country, year, month) total, a map-side
       aggregate of the chart rows joined back; weekly and daily rows share one total.
 
@@ -114,8 +114,7 @@ def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> D
         fact,
         "streams",
         ["track_id", "country"],
-        "chart_date",
-        [F.col("chart_type").asc_nulls_first(), F.col("rank").asc_nulls_first(), F.col("streams").asc_nulls_first()],
+        [F.col(c).asc_nulls_first() for c in ("chart_date", "chart_type", "rank", "streams")],
         "cumulative_streams",
     )
     month = ["country", "chart_year", "chart_month"]
@@ -174,9 +173,8 @@ def top_artists(artists: DataFrame, tracks: DataFrame, albums: DataFrame) -> Dat
 def album_trends(albums: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Monthly album releases since 2000 by type and primary artist.
 
-    The month-to-date running count partitions by year, which would give one task per year.
-    Instead the per-month totals (at most 12 per year of a fixed range, so safe to
-    broadcast) are prefix-summed and the row-level running sum only spans one month.
+    The running count partitions by year, of which there are few; the parallel prefix sum
+    spreads each over as many tasks as its groups need.
     """
     as_of_year = F.year(F.lit(as_of).cast("date"))
     base = albums.where(
@@ -201,10 +199,8 @@ def album_trends(albums: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> Dat
         groups,
         "album_count",
         ["release_year"],
-        "release_month",
-        [F.col(c).asc_nulls_last() for c in ("album_type", "primary_artist_id", "primary_artist_name")],
+        [F.col(c).asc_nulls_last() for c in ("release_month", "album_type", "primary_artist_id", "primary_artist_name")],
         "cumulative_albums_in_year",
-        broadcast_prefix=True,
     )
     year_totals = F.broadcast(groups.groupBy("release_year").agg(F.sum("album_count").alias("_year_total")))
     out = running.join(year_totals, "release_year", "left")

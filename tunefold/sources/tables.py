@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunefold.session import scratch_dir
+
 
 def _literal(value) -> str:
     import datetime as dt
@@ -36,6 +38,17 @@ def _ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(hadoop_path)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Later steps start from files that every executor can reach, and see rows in the partitions
+    they were computed in.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class PartitionedTable:
     """A Parquet table at ``path`` partitioned by ``partition_cols`` (last in the schema)."""
 
