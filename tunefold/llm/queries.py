@@ -17,8 +17,11 @@ from tunefold.llm import (
     jaccard_join,
     language,
     line_dedup,
+    merkle,
     packing,
+    preference,
     quality,
+    resampling,
     suffix_dedup,
     topk,
     toxicity,
@@ -112,3 +115,40 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that spread over many sources."""
     return line_dedup.remove_boilerplate_lines(_table(spark, root, "documents"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw of the twentieth of all documents that look most like the benchmark texts."""
+    found = resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=5)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def preferred_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labels."""
+    docs, held_out = _table(spark, root, "documents"), _remainder(3) == 1
+    model = preference.fit_quality(docs, _table(spark, root, "labels"), ~held_out)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return preference.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, and whether a copy without line breaks in every other text passes it."""
+    docs = _table(spark, root, "documents")
+    values = ["doc_id", "source", "lang", "n_chars"]
+    joined = F.when(_remainder(2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select(
+        F.col("source").alias("tree"),
+        "doc_id",
+        merkle.row_digest([*values, "text"]).alias("leaf"),
+        merkle.row_digest([*values, joined]).alias("current"),
+    )
+    siblings = F.array_join(F.transform("proof", lambda x: F.concat(x["left"], x["right"])), "")
+    return merkle.prove_rows(leaves).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.fold_proof("current", "proof").alias("folded_root"),
+        (F.col("root") == merkle.fold_proof("current", "proof")).alias("verified"),
+    )
