@@ -57,6 +57,21 @@ def test_chains_across_blocks_stay_whole(make_docs, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == classes(rows, 1, 80)
 
 
+def test_a_phrase_in_every_document_brings_no_candidates(make_docs):
+    rng = random.Random(17)
+    phrase = " ".join(f"common{i}" for i in range(12))
+    rows = []
+    for i in range(600):
+        own = [f"w{rng.randint(0, 10**6)}" for _ in range(rng.choice([30, 80, 400]))]
+        rows.append((2 * i, f"{' '.join(own)} {phrase}"))
+        if i % 10 == 0:
+            rows.append((2 * i + 1, f"{' '.join(own)} {phrase} more"))
+    found = jaccard_join.similar_documents(make_docs(rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == classes(rows, 5, 80)
+    sets = jaccard_join.shingle_sets(make_docs(rows), 5).withColumnRenamed("doc_id", "node")
+    assert {(r.u, r.v) for r in jaccard_join.near_pairs(sets, 80).collect()} == {(2 * i + 1, 2 * i) for i in range(0, 600, 10)}
+
+
 def without_repeats(rows, length=50):
     first, out = {}, {}
     for i, text in sorted(rows):

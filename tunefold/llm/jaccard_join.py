@@ -1,27 +1,33 @@
-"""Exact Jaccard join of documents on their word shingles, as classes of linked documents.
+"""Jaccard join of documents on their word shingles, as classes of linked documents.
 
 Jaccard distance is a metric, so pivots can split a set of documents into Voronoi regions: two
 documents within the radius of each other meet if each is also copied to every region whose pivot
 is at most twice the radius farther than its nearest one. Unrelated documents are all at distance
-1, where pivots tell nothing apart. The outermost regions therefore come from shingle parts: if two
-sets differ in at most H shingles, then of more than H parts at least one is the same in both.
+1, where pivots tell nothing apart. The outermost regions therefore come from sketches, the least
+hashes of each set: of linked sets they share most. Documents with too few hashes that any
+other document holds are out, and the others meet over the rarest hashes that they share.
 """
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunefold.llm.storage import discard, saved
+from tunefold.llm.storage import saved
 from tunefold.operators.components import connected_components
 
 #: Documents compared without further pivots, pivots of one split, and documents of one task.
 LEAF, PIVOTS, TILE = 256, 16, 4096
-#: Growth of the set sizes that share a number of parts.
-STEP = 1.25
+#: Shingles of one task.
+TILE_SHINGLES = 8_000_000
+#: Hashes in a sketch, and the probability that linked sketches share fewer than ``least_shared``.
+#: It is of the order at which the 64-bit hashes of two different shingles are equal.
+SKETCH, MISSED = 64, 1e-14
 
 
 class Shingler:
@@ -51,34 +57,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set; two sets that link share at least one.
+def least_shared(percent: int) -> int:
+    """Hashes that the sketches of two linked sets have in common at least.
 
-    Sets are dealt into parts by hash, with the same number of parts for similar sizes; a set also
-    takes the numbers of the smaller sizes it can link with. Linked sets differ in at most H
-    shingles, so ``parts - H`` parts are alike. Empty parts are left out, unless a set has so many
-    that only those might be alike.
+    The least hashes of the union of two sets are a random sample of it, and those among them that
+    both sets hold are in both sketches. So their number has at least a binomial distribution.
     """
-    n, out, low = len(shingles), [], 1
-    while low <= n:
-        high = max(low, int(low * STEP))
-        differ = high * (100 - percent) // percent
-        if differ and high * 100 >= n * percent:
-            parts = differ + 2 + differ // 10
-            part = (shingles >> np.uint64(7)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            there, first = np.unique(part[order], return_index=True)
-            own = np.add.reduceat(mix(shingles[order]), first)
-            if parts - len(there) >= parts - differ:
-                gone = np.setdiff1d(np.arange(parts, dtype=np.uint64), there)
-                there, own = np.r_[there, gone], np.r_[own, np.zeros(len(gone), np.uint64)]
-            out.append(mix(own ^ mix(there + np.uint64(low << 32))))
-        low = high + 1
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
-
-
-def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, digest, parts`` of every document; ``digest`` is null for an empty set."""
+    p, tail, k = percent / 100, 0.0, 0
+    while k < SKETCH:
+        tail += comb(SKETCH, k) * p**k * (1 - p) ** (SKETCH - k)
+        if tail > MISSED:
+            break
+        k += 1
+    return max(k, 1)
+
+
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, n_shingles, digest, sketch`` of every document; ``digest`` is null for an empty set."""
 
     def build(batches):
         shingler = Shingler(words)
@@ -87,14 +82,43 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for text in batch["text"]:
                 own = shingler(text or "")
                 digest = xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None
-                rows.append((len(own), digest, part_hashes(own, percent).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "digest", "parts"])
-            yield out.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", "n_shingles", "digest", "parts"]]
-
-    schema = "doc_id bigint, n_shingles bigint, digest binary, parts array<bigint>"
+                # Mixed once more, or the least hashes would be those of the same few words.
+                least = mix(own ^ np.uint64(0x5851F42D4C957F2D))
+                if len(least) > SKETCH:
+                    least = np.partition(least, SKETCH)[:SKETCH]
+                rows.append((len(own), digest, least.view(np.int64)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "digest", "sketch"])
+            yield out.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", "n_shingles", "digest", "sketch"]]
+
+    schema = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>"
     return docs.select("doc_id", "text").mapInPandas(build, schema)
 
 
+def near_pairs(classes: DataFrame, percent: int) -> DataFrame:
+    """``u, v``: pairs that connect all sets of ``classes`` (node, n_shingles, sketch) that may link.
+
+    Linked sketches share at least ``need`` hashes. If each leaves out all but ``need - 1`` of its shared
+    hashes, from the rarest on, the pair still meets. A phrase that many documents hold is thus
+    passed over, unless a document consists of little else.
+    """
+    hashes = classes.select("node", "n_shingles", F.explode("sketch").alias("hash"))
+    held = hashes.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
+    # The sketch of a small set is all of it, as is that of any set it can link with.
+    small = F.col("n_shingles") * 100 <= SKETCH * percent
+    need = F.when(small, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(least_shared(percent))
+    own = Window.partitionBy("node")
+    ranked = hashes.join(held, "hash").select(
+        "node",
+        "hash",
+        (F.count("*").over(own) - need).alias("spare"),
+        F.row_number().over(own.orderBy("holders", "hash")).alias("rarity"),
+    )
+    rare = saved(ranked.where(F.col("rarity") <= F.col("spare") + 1).select("node", "hash"), "rare-hashes")
+    first = rare.groupBy("hash").agg(F.min("node").alias("v"), F.count("*").alias("n")).where("n > 1")
+    pairs = rare.join(first, "hash").where(F.col("node") != F.col("v"))
+    return pairs.select(F.col("node").alias("u"), "v").distinct()
+
+
 class Region:
     """Documents that may link, with their shingle sets; ``root`` keeps who is linked to whom."""
 
@@ -153,35 +177,32 @@ class Region:
 
 
 def join_regions(docs: DataFrame, regions: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``u, v`` that connect the documents of each region of ``regions`` (doc_id, region).
+    """Links ``u, v`` that connect the documents of each region of ``regions`` (doc_id, n_shingles, region).
 
-    A region of more than ``TILE`` documents is cut into blocks, and each pair of blocks is a task
-    of its own.
+    A region of more than ``TILE`` documents or ``TILE_SHINGLES`` shingles is cut into blocks, and each
+    pair of blocks is a task of its own.
     """
-
-    def shingles(batches):
-        shingler = Shingler(words)
-        for batch in batches:
-            sets = [shingler(t or "").tobytes() for t in batch["text"]]
-            yield batch.drop(columns="text").assign(shingles=sets)
+    shingler = Shingler(words)
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
-        region = Region([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent)
+        region = Region([shingler(t or "") for t in rows["text"]], percent)
         region.join(np.arange(len(rows)))
         ids = rows["doc_id"].to_numpy()
         other = region.root != np.arange(len(rows))
         return pd.DataFrame({"u": ids[other], "v": ids[region.root[other]]})
 
-    blocks = regions.groupBy("region").agg(F.ceil(F.count("*") * 2 / TILE).cast("int").alias("blocks"))
+    size = F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_SHINGLES)
+    # A region that fits one task stays whole; two blocks of a larger one fit together.
+    blocks = regions.groupBy("region").agg(F.when(size <= 1, 1).otherwise(F.ceil(2 * size)).cast("int").alias("blocks"))
     placed = regions.join(blocks, "region").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tiles = placed.withColumn("other", other).select(
         "doc_id", "region", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")
     )
-    texts = docs.select("doc_id", "text").join(tiles, "doc_id").select("doc_id", "region", "a", "b", "text")
-    sets = texts.mapInPandas(shingles, "doc_id bigint, region bigint, a int, b int, shingles binary")
-    return sets.groupBy("region", "a", "b").applyInPandas(link, "u bigint, v bigint")
+    # Stored, so that Spark knows its size and spares the texts a shuffle while it is small.
+    texts = docs.select("doc_id", "text").join(saved(tiles, "tiles"), "doc_id")
+    return texts.groupBy("region", "a", "b").applyInPandas(link, "u bigint, v bigint")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -191,27 +212,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ``component_id`` is the least doc_id that links lead to. Words are in lower case (A to Z); a
     text with fewer words than a shingle is one shingle. Null and empty texts have no shingles
     and link with nothing. Rows without a doc_id are left out; repeated rows give repeated, equal
-    results.
+    results. All texts are compared as a whole; a link is missed with a probability of ``MISSED``.
     """
     docs = docs.where("doc_id is not null")
-    sets = saved(shingle_sets(docs, words, percent), "shingle-sets")
+    sets = saved(shingle_sets(docs, words), "shingle-sets")
     # Documents with the same shingles are one from here on, named by the least of their ids.
-    classes = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    classes = saved(classes, "shingle-classes")
-    parts = (
-        sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", F.explode("parts").alias("part"))
-        .repartition("part")
+    classes = sets.where("digest is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch")
     )
-    first = parts.groupBy("part").agg(F.min("doc_id").alias("v"), F.max("doc_id").alias("last"))
-    shared = first.where(F.col("v") < F.col("last")).select("part", "v")
-    near = parts.join(shared, "part").where(F.col("doc_id") != F.col("v")).select(F.col("doc_id").alias("u"), "v")
-    near, parted = saved(near.distinct(), "near"), sets
-    sets = saved(parted.drop("parts"), "shingle-digests")
-    discard(parted)
+    classes = saved(classes, "shingle-classes")
+    near = saved(near_pairs(classes, percent), "near")
     nodes = near.select(F.col("u").alias("node")).union(near.select("v")).distinct()
-    regions = connected_components(nodes, near).select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
-    links = saved(join_regions(docs, saved(regions, "regions"), words, percent), "links")
+    regions = connected_components(nodes, near).join(classes.select("node", "n_shingles"), "node")
+    regions = saved(regions.select(F.col("node").alias("doc_id"), "n_shingles", F.col("component").alias("region")), "regions")
+    links = saved(join_regions(docs, regions, words, percent), "links")
     ends = links.select(F.col("u").alias("node")).union(links.select("v"))
     linked = connected_components(ends, links)
     named = classes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
