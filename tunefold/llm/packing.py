@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunefold.llm.byte_bpe import SPLIT_PATTERN
-from tunefold.llm.chunks import chunk_encoder, slices
+from tunefold.llm.chunks import slices
 
 #: Parts in which the pieces of one length are numbered, so that a common length has many tasks.
 SALTS = 256
@@ -38,17 +38,13 @@ def tokenised_pieces(
     def cut(batches):
         ranks = {token: i for i, token in enumerate(tokens)}
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-        def encode(texts: list[str]) -> list[bytes]:
-            return [np.array(encoding.encode(t, allowed_special="all"), "<u4").tobytes() for t in texts]
-
-        run, end, size = chunk_encoder(encode, list(special)), end_id.to_bytes(4, "little"), 4 * capacity
+        end, size = end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             doc_ids, texts, at = batch.column(0).to_pylist(), batch.column(1).to_pylist(), 0
             for part in slices(texts):
                 rows = []
-                for doc_id, ids in zip(doc_ids[at : at + len(part)], run(part)):
-                    ids += end
+                for doc_id, text in zip(doc_ids[at : at + len(part)], part):
+                    ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
                     first = len(ids) % size or size
                     edges = [0, *range(first, len(ids) + 1, size)]
                     rows += [(doc_id, i, a // 4, (b - a) // 4, ids[a:b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
