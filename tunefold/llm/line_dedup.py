@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.llm.lines import document_lines, has_word, line_key
+from tunefold.llm.lines import document_lines, without_lines
+from tunefold.llm.storage import saved
 
 #: log2 of the sketch size: a relative standard error of about 1.6 percent.
 SKETCH_BITS = 12
@@ -32,8 +33,10 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = 8)
     )
     low, high = min_sites * (1 - DOUBT), min_sites * (1 + DOUBT)
     least = F.least("sites", "texts")
+    # Stored, so that Spark knows how few lines are left and need not shuffle all others to them.
+    spread = saved(spread.where(least >= low), "spread-lines")
     clear = spread.where(least > high).select("line")
-    near = spread.where((least >= low) & (least <= high)).select("line")
+    near = spread.where(least <= high).select("line")
     exact = (
         distinct.join(near, "line", "left_semi")
         .groupBy("line")
@@ -41,7 +44,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = 8)
         .where(F.least("sites", "texts") >= min_sites)
         .select("line")
     )
-    return clear.unionByName(exact)
+    return saved(clear.unionByName(exact), "boilerplate-lines")
 
 
 def remove_boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = 8) -> DataFrame:
@@ -53,21 +56,4 @@ def remove_boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: i
     lose the same lines. A row without a doc_id stays as it is.
     """
     lines = document_lines(docs, site).select("doc_id", "line")
-    hits = (
-        lines.join(boilerplate_lines(docs, site, min_sites), "line", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("_cut_lines"))
-    )
-    joined = docs.join(hits, "doc_id", "left")
-
-    def cut(x):
-        return F.coalesce(F.array_contains("_cut_lines", line_key(x)) & has_word(x), F.lit(False))
-
-    split = F.split("text", "\n")
-    rest = F.filter(split, lambda x: ~cut(x))
-    touched = F.col("_cut_lines").isNotNull()
-    result = joined.withColumn("_rest", F.when(touched, rest)).withColumn(
-        "n_removed_lines", F.coalesce(F.size(split) - F.size("_rest"), F.lit(0)).cast("bigint")
-    )
-    result = result.withColumn("text", F.when(touched, F.array_join("_rest", "\n")).otherwise(F.col("text")))
-    return result.select(*[c for c in docs.columns if c != "n_removed_lines"], "n_removed_lines")
+    return without_lines(docs, lines.join(boilerplate_lines(docs, site, min_sites), "line", "left_semi"))

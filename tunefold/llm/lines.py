@@ -41,3 +41,22 @@ def document_lines(docs: DataFrame, site: str) -> DataFrame:
     whole = keyed.select("doc_id", "site", F.xxhash64("lines.line").alias("body"), "lines")
     rows = whole.select("doc_id", "site", "body", F.explode("lines").alias("x"))
     return rows.select("doc_id", "site", "x.line", "body", "x.chars")
+
+
+def without_lines(docs: DataFrame, cut: DataFrame) -> DataFrame:
+    """``docs`` without the lines that ``cut`` (doc_id, line) names, and their number in ``n_removed_lines``.
+
+    The other lines stay as they are, in order; lines without a word are never cut. A text that loses
+    all its lines becomes empty, and a null text stays null.
+    """
+    joined = docs.join(cut.groupBy("doc_id").agg(F.collect_set("line").alias("_cut_lines")), "doc_id", "left")
+
+    def stays(x):
+        return ~F.coalesce(F.array_contains("_cut_lines", line_key(x)) & has_word(x), F.lit(False))
+
+    split, touched = F.split("text", "\n"), F.col("_cut_lines").isNotNull()
+    result = joined.withColumn("_rest", F.when(touched, F.filter(split, stays))).withColumn(
+        "n_removed_lines", F.coalesce(F.size(split) - F.size("_rest"), F.lit(0)).cast("bigint")
+    )
+    result = result.withColumn("text", F.when(touched, F.array_join("_rest", "\n")).otherwise(F.col("text")))
+    return result.select(*[c for c in docs.columns if c != "n_removed_lines"], "n_removed_lines")

@@ -1,7 +1,7 @@
 """Quality rules: per-document text statistics and the frequency of lines across documents.
 
-A line that stands in many documents of one host is boilerplate. Documents that consist mostly
-of such lines are rejected, as are very short and very repetitive ones.
+A line that stands in many documents of one host is boilerplate and goes. Documents that consist
+mostly of such lines are rejected, as are very short and very repetitive ones.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.llm.lines import BLANKS, document_lines, has_word
+from tunefold.llm.lines import BLANKS, document_lines, has_word, without_lines
+from tunefold.llm.storage import saved
 
 #: Words in a window that counts as repeated when found twice.
 WINDOW = 8
@@ -63,23 +64,24 @@ def _with_twin(ordered: str) -> Column:
     )
 
 
-def boilerplate_share(docs: DataFrame, host: str = "source", line_limit: int = 20) -> DataFrame:
-    """doc_id and the share of its characters in lines that over ``line_limit`` documents of its host hold.
+def frequent_lines(docs: DataFrame, host: str = "source", line_limit: int = 20) -> DataFrame:
+    """``site, line`` of the lines that over ``line_limit`` documents of a host hold, as a stored table.
 
-    Copies of one whole text count once. Only documents with such lines have a row. Rows that
-    share a doc_id are judged together.
+    Copies of one whole text count once.
     """
-    lines = document_lines(docs, host)
+    lines = document_lines(docs, host).select("site", "line", "body")
     # One row for each line and text leaves every task, however often the text repeats the line.
-    frequent = (
-        lines.groupBy("site", "line", "body")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("site", "line")
-        .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > line_limit)
-        .select("site", "line", F.lit(True).alias("frequent"))
-    )
-    marked = lines.select("doc_id", "site", "line", "chars").join(frequent, ["site", "line"], "left")
+    counted = lines.distinct().groupBy("site", "line").agg(F.count("*").alias("documents"))
+    return saved(counted.where(F.col("documents") > line_limit).select("site", "line"), "frequent-lines")
+
+
+def boilerplate_share(docs: DataFrame, frequent: DataFrame, host: str = "source") -> DataFrame:
+    """doc_id and the share of its characters in lines that are ``frequent`` on its host.
+
+    Only documents with such lines have a row. Rows that share a doc_id are judged together.
+    """
+    lines = document_lines(docs, host).select("doc_id", "site", "line", "chars")
+    marked = lines.join(frequent.withColumn("frequent", F.lit(True)), ["site", "line"], "left")
     removed = F.sum(F.when(F.col("frequent"), F.col("chars")).otherwise(0))
     return (
         marked.groupBy("doc_id")
@@ -96,6 +98,7 @@ def judge_documents(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     max_boilerplate: float = 0.8,
+    frequent: DataFrame | None = None,
 ) -> DataFrame:
     """Statistics and verdict of every document: ``base_failed`` and ``kept``.
 
@@ -104,14 +107,15 @@ def judge_documents(
     of its words in repeated windows. It is depleted, and not kept, when more than
     ``max_boilerplate`` of its characters stand in lines frequent on its host. Null and empty texts
     have no words and fail. An empty table gives an empty result; repeated rows stay repeated.
+    ``frequent`` spares the count of lines where ``frequent_lines`` has been called before.
     """
     stats = text_statistics(docs)
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
-    judged = stats.withColumn("base_failed", failed).join(
-        boilerplate_share(docs, host, line_limit), "doc_id", "left"
-    )
+    if frequent is None:
+        frequent = frequent_lines(docs, host, line_limit)
+    judged = stats.withColumn("base_failed", failed).join(boilerplate_share(docs, frequent, host), "doc_id", "left")
     share = F.coalesce("boilerplate", F.lit(0.0))
     return judged.select(
         *stats.columns,
@@ -121,7 +125,10 @@ def judge_documents(
     )
 
 
-def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns."""
-    rejected = judge_documents(docs, **rules).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+def keep_good_documents(docs: DataFrame, host: str = "source", line_limit: int = 20, **rules) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, without the lines that are frequent on their host."""
+    frequent = frequent_lines(docs, host, line_limit)
+    rejected = judge_documents(docs, host, frequent=frequent, **rules).where(~F.col("kept")).select("doc_id")
+    lines = document_lines(docs, host).select("doc_id", "site", "line")
+    kept = docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return without_lines(kept, lines.join(frequent, ["site", "line"], "left_semi")).select(*docs.columns)

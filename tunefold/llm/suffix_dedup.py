@@ -9,6 +9,8 @@ is then sorted by its bytes up to the next grid column and the rank there, howev
 
 from __future__ import annotations
 
+from hashlib import md5
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -219,11 +221,11 @@ def repeated_windows(blocks: DataFrame, shared: DataFrame, length: int, buckets:
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` of every document.
+    """``doc_id, n_bytes, n_removed, n_spans, kept, digest`` of every document.
 
     A byte goes if a string of ``length`` bytes covers it that also starts in a document with a smaller
-    doc_id; ``kept`` are the others, in order. Strings are judged on the whole input. Null texts
-    count as empty. Rows without a doc_id are left out; rows that share one count as one document
+    doc_id; ``kept`` are the others, in order. ``digest`` is the MD5 of the whole text, which tells rows
+    apart that share a doc_id. Strings are judged on the whole input. Null texts count as empty. Rows without a doc_id are left out; rows that share one count as one document
     and do not shorten each other.
     """
     docs = docs.where("doc_id is not null")
@@ -247,10 +249,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 for doc_id, end in zip(ids.tolist(), ends.tolist()):
                     own, text = gone[start:end], body[start:end]
                     spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-                    rows.append((doc_id, end - start, int(own.sum()), spans, text[~own].tobytes() if spans else text.tobytes()))
+                    whole = text.tobytes()
+                    kept = text[~own].tobytes() if spans else whole
+                    rows.append((doc_id, end - start, int(own.sum()), spans, kept, md5(whole).hexdigest()))
                     start = end
-                yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "digest"])
 
     own = repeats.groupBy("block").agg(F.collect_list("starts").alias("starts"))
     joined = blocks.join(own, "block", "left").select("doc_ids", "ends", "body", "starts")
-    return joined.mapInPandas(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    kinds = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, digest string"
+    return joined.mapInPandas(cut, kinds)
