@@ -6,10 +6,13 @@ last returns the place of every piece in the sequences.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunefold.llm import jaccard_join, line_dedup, packing, quality, suffix_dedup
+from tunefold.llm.lines import EDGES
 from tunefold.llm.queries import packing_vocabulary
 from tunefold.llm.storage import saved
 
@@ -18,12 +21,18 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with a matching ``n_chars``, without documents that have no text left."""
     if "n_chars" in columns:
         docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.where(F.trim("text") != "").select(*columns)
+    return docs.where(F.btrim("text", F.lit(EDGES + "\n")) != "").select(*columns)
+
+
+@F.pandas_udf(T.StringType())
+def _whole_characters(kept: pd.Series) -> pd.Series:
+    """Text of UTF-8 bytes without the halves of characters that a cut left."""
+    return kept.map(lambda x: x.decode(errors="ignore"), na_action="ignore")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out short, repetitive and boilerplate documents."""
-    return quality.keep_good_documents(docs)
+    """Leave out short, repetitive and boilerplate documents, and the frequent lines of the others."""
+    return _with_text(quality.keep_good_documents(docs), docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,9 +49,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document holds; characters cut in half go as a whole."""
-    found = suffix_dedup.remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = docs.join(found.select("doc_id", whole.alias("_kept")), "doc_id", "left")
+    found = suffix_dedup.remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id", "digest"])
+    found = found.select("doc_id", F.col("digest").alias("_digest"), _whole_characters("kept").alias("_kept"))
+    cut = docs.withColumn("_digest", F.md5(F.col("text").cast("binary"))).join(found, ["doc_id", "_digest"], "left")
     return _with_text(cut.withColumn("text", F.coalesce("_kept", "text")), docs.columns)
 
 
