@@ -10,7 +10,7 @@ import paging_replay
 import pandas as pd
 
 from tunefold import queries
-from tunefold.plans import history, landing, markets
+from tunefold.plans import analytics, history, landing, markets
 
 CHARTS = "chart_date date, country string, chart_type string, rank long, track_id string, track_name string, artist_names string, streams long"
 
@@ -84,3 +84,11 @@ def test_album_tracks_land_with_their_album(spark):
         ("Été", "known", "K", "1997-03-01", "single"), ("Été", "other", None, None, None)
     ]
     assert rows[0].extraction_timestamp == at
+
+
+def test_a_date_off_the_rhythm_does_not_break_a_run(spark):
+    # made-up weekly chart dates: three a week apart, with one in between
+    rows = [("t", "FR", "Weekly", dt.date(2026, 1, d), 3, 10) for d in (1, 4, 8, 15)]
+    rows += [("t", "FR", "daily", dt.date(2026, 1, d), 3, 10) for d in (1, 2, 3, 5)]
+    table = spark.createDataFrame(rows, "track_id string, country string, chart_type string, chart_date date, rank long, streams long")
+    assert {r.chart_type: r.longest_run for r in analytics.chart_track_runs(table).collect()} == {"Weekly": 3, "daily": 3}

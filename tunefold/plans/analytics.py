@@ -32,8 +32,9 @@ def chart_track_runs(charts: DataFrame) -> DataFrame:
     """Per track, country and frequency: first/last date, dates, best rank, plays, longest run.
 
     The longest run is the longest chain of chart dates spaced exactly one step apart (7
-    days for weekly charts, 1 for daily): over the track's distinct dates in order,
-    ``date - step × position`` is constant exactly along such a chain.
+    days for weekly charts, 1 for daily). Only dates that fall on the same day of the step can
+    follow each other, so each such day has its own numbering: there ``date - step × position``
+    is constant exactly along a chain.
     """
     key = ["track_id", "country", "chart_type"]
     stats = charts.groupBy(*key).agg(
@@ -44,11 +45,12 @@ def chart_track_runs(charts: DataFrame) -> DataFrame:
         F.sum("streams").alias("streams"),
     )
     step = F.when(F.lower("chart_type") == "daily", F.lit(1)).otherwise(F.lit(7))
-    dates = charts.select(*key, "chart_date").distinct()
-    position = F.row_number().over(Window.partitionBy(*key).orderBy("chart_date"))
+    day = F.pmod(F.unix_date("chart_date"), step)
+    dates = charts.select(*key, "chart_date", day.alias("_day")).distinct()
+    position = F.row_number().over(Window.partitionBy(*key, "_day").orderBy("chart_date"))
     chains = dates.withColumn(
         "_chain", F.unix_date("chart_date") - step * position
-    ).groupBy(*key, "_chain").agg(F.count(F.lit(1)).alias("_len"))
+    ).groupBy(*key, "_day", "_chain").agg(F.count(F.lit(1)).alias("_len"))
     longest = chains.groupBy(*key).agg(F.max("_len").alias("longest_run"))
     return stats.join(longest, key, "inner").select(
         *key,
@@ -446,17 +448,17 @@ _C = _sql.chart_fact_ctes()
 _S = _gold.TRACK_STREAMS_CTES
 
 CHART_TRACK_RUNS_SQL = f"""WITH {_C},
-dates AS (SELECT DISTINCT track_id, country, chart_type, chart_date FROM charts),
+dates AS (SELECT DISTINCT track_id, country, chart_type, chart_date,
+                 date_diff('day', DATE '1970-01-01', chart_date) AS day,
+                 CASE WHEN lower(chart_type) = 'daily' THEN 1 ELSE 7 END AS step FROM charts),
 chains AS (
-  SELECT track_id, country, chart_type,
-         date_diff('day', DATE '1970-01-01', chart_date)
-           - (CASE WHEN lower(chart_type) = 'daily' THEN 1 ELSE 7 END)
-             * row_number() OVER (PARTITION BY track_id, country, chart_type ORDER BY chart_date) AS chain
+  SELECT track_id, country, chart_type, day % step AS weekday,
+         day - step * row_number() OVER (PARTITION BY track_id, country, chart_type, day % step ORDER BY day) AS chain
   FROM dates
 ),
 longest AS (
   SELECT track_id, country, chart_type, max(n) AS longest_run
-  FROM (SELECT track_id, country, chart_type, chain, count(*) AS n FROM chains GROUP BY ALL) GROUP BY ALL
+  FROM (SELECT track_id, country, chart_type, weekday, chain, count(*) AS n FROM chains GROUP BY ALL) GROUP BY ALL
 )
 SELECT c.track_id, c.country, c.chart_type, min(chart_date) AS first_chart_date,
        max(chart_date) AS last_chart_date, count(DISTINCT chart_date) AS chart_dates,

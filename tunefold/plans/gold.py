@@ -98,7 +98,21 @@ def enriched_charts(charts: DataFrame, tracks: DataFrame, artists: DataFrame) ->
     return _with_catalogue(_chart_fact(charts), tracks, artists)
 
 
-def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+def monthly_track_totals(charts: DataFrame) -> DataFrame:
+    """Plays per track, country and month: what running totals pass on from month to month."""
+    months = charts.select("track_id", "streams", "country", _year_month("chart_date").alias("year_month"))
+    return months.groupBy("track_id", "country", "year_month").agg(F.sum("streams").alias("streams"))
+
+
+def _carried_totals(monthly: DataFrame) -> DataFrame:
+    """Plays of each track and country before each of its months."""
+    before = Window.partitionBy("track_id", "country").orderBy("year_month").rowsBetween(Window.unboundedPreceding, -1)
+    return monthly.select("track_id", "country", "year_month", F.sum("streams").over(before).alias("_carried"))
+
+
+def track_streams(
+    charts: DataFrame, tracks: DataFrame, artists: DataFrame, monthly: DataFrame | None = None
+) -> DataFrame:
     """Every chart row enriched with catalogue details, running plays and monthly share.
 
     - ``cumulative_streams`` runs per (track_id, country) ordered by chart_date, chart_type,
@@ -108,15 +122,27 @@ def track_streams(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> D
       aggregate of the chart rows joined back; weekly and daily rows share one total.
 
     Both are computed on the chart fact alone; the catalogue lookup is the last step.
+
+    ``charts`` may be some whole months of some countries if ``monthly`` has the
+    ``monthly_track_totals`` of all months of these countries: what a track had before is added.
     """
     fact = _chart_fact(charts)
     with_running = running_total(
         fact,
         "streams",
-        ["track_id", "country"],
+        ["track_id", "country"] if monthly is None else ["track_id", "country", "year_month"],
         [F.col(c).asc_nulls_first() for c in ("chart_date", "chart_type", "rank", "streams")],
         "cumulative_streams",
     )
+    if monthly is not None:
+        own = F.col("cumulative_streams")
+        total = F.when(own.isNull(), F.col("_carried")).otherwise(own + F.coalesce("_carried", F.lit(0)))
+        carried = _carried_totals(monthly)
+        with_running = (
+            with_running.join(carried, ["track_id", "country", "year_month"], "left")
+            .withColumn("cumulative_streams", total)
+            .drop("_carried")
+        )
     month = ["country", "chart_year", "chart_month"]
     month_totals = fact.groupBy(*month).agg(F.sum("streams").alias("_month_total"))
     with_share = with_running.join(month_totals, month, "left").withColumn(
