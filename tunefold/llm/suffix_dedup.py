@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tunefold.llm.storage import discard, saved
 
 #: Bytes of text in one block and, on average, behind one bucket; distance of the grid columns.
-BLOCK_BYTES, BUCKET_BYTES, GRID = 4_000_000, 16_000_000, 16
+BLOCK_BYTES, BUCKET_BYTES, GRID = 1_500_000, 16_000_000, 16
 
 
 def _pack(array: np.ndarray) -> bytes:
