@@ -144,7 +144,8 @@ def track_streams(
             .drop("_carried")
         )
     month = ["country", "chart_year", "chart_month"]
-    month_totals = fact.groupBy(*month).agg(F.sum("streams").alias("_month_total"))
+    # from the stored rows behind the running total, so the charts are not loaded again
+    month_totals = with_running.groupBy(*month).agg(F.sum("streams").alias("_month_total"))
     with_share = with_running.join(month_totals, month, "left").withColumn(
         "pct_monthly_streams", round_ratio("streams", "_month_total", 4, factor=100)
     )
