@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from collections import Counter
+
+import pytest
 
 from tunefold import queries
+from tunefold.plans import lakehouse
 from tunefold.plans.lakehouse import TABLE_ORDER, build_lakehouse
+from tunefold.sources.landed import Landed
+from tunefold.sources.releases import Releases
 
 
 def test_refresh_twice_gives_identical_counts(spark, small_root):
@@ -23,3 +30,40 @@ def test_refresh_twice_gives_identical_counts(spark, small_root):
                  "lk_playlist_insights", "lk_streams_weekly_summary"):
         assert spark.table(view).count() >= 0
     assert spark.table("lk_streams").count() == counts["track_streams"]
+
+
+def _rows(df):
+    return Counter(tuple(map(str, r)) for r in df.drop(*lakehouse.HARVEST_STAMPS).collect())
+
+
+def test_staged_refresh_reports_changes_and_survives_a_stop(spark, small_root, monkeypatch):
+    landed, warehouse = Landed(spark, small_root), tempfile.mkdtemp(prefix="staged-")
+    releases = Releases(spark, warehouse)
+    assert releases.tables() == {}
+    lakehouse.staged_refresh(spark, lakehouse.landed_before(landed, dt.date(2025, 1, 6)), warehouse)
+    before = {name: _rows(df) for name, df in releases.tables().items()}
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:  # a run that ends between the silver tables and the last marts
+        patched.setattr(lakehouse.gold, "playlist_insights", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            lakehouse.staged_refresh(spark, landed, warehouse)
+    assert {name: _rows(df) for name, df in releases.tables().items()} == before
+
+    changes = {r[0]: tuple(r)[1:] for r in lakehouse.staged_refresh(spark, landed, warehouse).collect()}
+    after = {name: _rows(df) for name, df in releases.tables().items()}
+    assert set(changes) == set(TABLE_ORDER) == set(after)
+    for name, new in after.items():
+        old = before[name]
+        assert changes[name] == (old.total(), new.total(), (new - old).total(), (old - new).total()), name
+    assert changes["charts"][2] > 0
+
+
+def test_changes_count_repeated_rows_one_by_one(spark):
+    schema = "a string, b double, extraction_date string"
+    before = spark.createDataFrame([("x", None, "1")] * 3 + [("X", 1.0, "1"), ("", 2.0, "1")], schema)
+    after = spark.createDataFrame([("x", None, "2")] * 5 + [(None, 2.0, "1")], schema)
+    assert tuple(lakehouse.table_changes(before, after).first()) == (5, 6, 3, 2)
+    assert tuple(lakehouse.table_changes(before.limit(0), after.limit(0)).first()) == (0, 0, 0, 0)

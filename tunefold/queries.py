@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunefold.plans import (
     analytics,
     charts,
+    date_ranges,
     forecast,
     gold,
     graph,
@@ -31,6 +32,7 @@ from tunefold.session import scratch_dir
 from tunefold.streaming import charts as streaming_charts
 from tunefold.streaming import pages as streaming_pages
 from tunefold.sources.landed import SNAPSHOT_TABLES, Landed
+from tunefold.sources.tables import stored
 
 
 # --- chart load -----------------------------------------------------------------------------
@@ -355,6 +357,12 @@ def approx_monthly_track_reach(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_monthly_track_reach(load_chart_files(spark, root))
 
 
+def date_range_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline numbers of every range of months, from one stored summary per chart."""
+    summaries = stored(date_ranges.chart_date_summaries(load_chart_files(spark, root)), "chart-date-summaries")
+    return date_ranges.date_range_kpis(summaries)
+
+
 def stream_kpi_cube(spark: SparkSession, root: str) -> DataFrame:
     return markets.stream_kpi_cube(load_chart_files(spark, root))
 
@@ -416,6 +424,17 @@ def build_lakehouse(spark: SparkSession, root: str) -> DataFrame:
     return lakehouse.build_lakehouse(spark, root, scratch_dir(spark, "lakehouse"))
 
 
+def staged_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the tables as they stood before the latest harvest, then refresh them with it."""
+    landed, warehouse = Landed(spark, root), scratch_dir(spark, "staged-lakehouse")
+    feeds = ("artist_snapshots", "album_snapshots", "track_snapshots", "album_track_snapshots", "playlist_snapshots")
+    latest = [getattr(landed, t).agg(F.max("_extraction_date")).first()[0] for t in feeds]
+    day = max((d for d in latest if d), default=None)
+    if day:
+        lakehouse.staged_refresh(spark, lakehouse.landed_before(landed, day), warehouse)
+    return lakehouse.staged_refresh(spark, landed, warehouse)
+
+
 def refresh_from_responses(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh from response pages and chart rows alone, into fresh folders."""
     landed = Landed(spark, root)

@@ -29,7 +29,7 @@ def _literal(value) -> str:
     return str(value)
 
 
-def _ensure_folder(spark: SparkSession, path: str) -> None:
+def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) on its file system when missing."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,7 +60,7 @@ class PartitionedTable:
         parts = [schema[c] for c in self.partition_cols]
         self.schema = T.StructType(data + parts)
         self.name = "tunefold_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
-        _ensure_folder(spark, self.path)
+        ensure_folder(spark, self.path)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
