@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
+import zlib
 
 import pyspark.sql.functions as F
 
@@ -80,6 +83,39 @@ def test_page_stream_holds_requests_until_settled(spark, mid_root):
     assert got == want
 
 
+def _page(request, number, items, following=True, status=200, day=1):
+    """A made-up landed search page."""
+    body = json.dumps({"items": [{"id": i, "name": i} for i in items], "next": "more" if following else None})
+    fetched = dt.datetime(2024, 1, day, 12, tzinfo=dt.timezone.utc)
+    return (zlib.crc32(f"{request}{number}".encode()), "tracks", request, None, number, status, fetched, "FR", body)
+
+
+def test_page_batches_keep_open_requests_only_and_can_be_repeated(spark):
+    schema = ("response_id long, resource string, request_id string, parent_id string, page_no int, status int, "
+              "fetched_at timestamp, market string, body string")
+    batches = [
+        [_page("whole", 0, "ab", False), _page("late", 1, "d", False), _page("failed", 0, "x")],
+        [_page("late", 0, "c", day=2), _page("whole", 1, "z"), _page("failed", 1, "y", status=500), _page("gap", 0, "g")],
+        [_page("gap", 2, "h", False, day=20), _page("new", 0, "n", False, day=20)],
+    ]
+    root = tempfile.mkdtemp(prefix="page-batches-")
+    held, found = [], []
+    for epoch, rows in enumerate(batches):
+        for _ in range(2):  # the second time is a replay after a stop, by a new sink
+            sink = streaming_pages.SearchPageSink(spark, root)
+            sink.process(spark.createDataFrame(rows, schema), epoch)
+        state = spark.read.parquet(f"{root}/held-{epoch % 2}")
+        held.append(sorted((r["request_id"], r["page_no"], r["closed"]) for r in state.collect()))
+        found.append("".join(sorted(r["id"] for r in sink.records().collect())))
+        sink.finish()
+    assert held[0] == [("failed", 0, False), ("late", 1, False), ("whole", None, True)]
+    assert found == ["ab", "abcd", "abcdn"]
+    assert held[2] == [("gap", 0, False), ("gap", 2, False), ("new", None, True)]
+    assert "".join(sorted(r["id"] for r in sink.records().collect())) == "abcdgn"
+    days = {(r["id"], str(r["extraction_date"])) for r in spark.read.parquet(f"{root}/records").collect()}
+    assert days == {("a", "2024-01-01"), ("b", "2024-01-01"), ("c", "2024-01-02"), ("d", "2024-01-01"), ("n", "2024-01-20")}
+
+
 def test_chart_batch_reads_only_the_dates_it_touches(spark, small_root):
     entries = read_landed(spark, small_root, "chart_entries")
     dated = entries.withColumn("date", streaming_charts.file_date())
