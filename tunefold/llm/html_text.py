@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import html as entities
 import re
+from bisect import bisect_left
 from collections import Counter
+from functools import lru_cache
 
 import pandas as pd
 import xxhash
@@ -23,10 +25,12 @@ from tunefold.llm.storage import saved
 #: distinct pages that a host needs before a template is deduced.
 SUPPORT, CLASS_TOKENS, MIN_PAGES = 0.8, 3, 5
 
+#: What follows a tag's name: quotes count after an equals sign only, so a stray one does no harm.
+ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<!(?:[^>]*)>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"|<(script|style|noscript|template|textarea|svg|iframe|head)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<!(?:[^>]*)>|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -35,12 +39,34 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = set("nav footer aside form button select menu dialog label".split())
 #: Words in class, id or role that mark such parts.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|overlay"
+ASIDE_WORD = re.compile(
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|overlay"
     r"|sidebar|side|menu|nav\w*|breadcrumbs?|header|masthead|footer|comments?|disqus|replies|respond|share|sharing|social"
-    r"|related|recommended|newsletter|subscribe|signup|login|search|widget)(?:$|[\s_-])",
-    re.I,
+    r"|related|recommended|newsletter|subscribe|signup|login|search|widget"
 )
+#: Of these, words that name parts of an article too, and words that say nothing about a part's content.
+ARTICLE_WORDS = {"header", "masthead", "side"}
+LAYOUT_WORDS = set(
+    "area article articles bar blog block bottom box button buttons container content entry form group icons inline inner"
+    " item items left link links list main page post posts primary right secondary section site slot top unit wrap wrapper".split()
+)
+
+
+@lru_cache(maxsize=4096)
+def names_side_part(names: str, inside: bool) -> bool:
+    """Whether an element's names mark a side part.
+
+    Around the article one telling word is enough. Inside it the whole name must speak of a side part:
+    ``related-posts`` does, but ``related-work`` may head a section, and ``entry-header`` holds the headline.
+    """
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[_-]+", name) if w]
+        telling = [w for w in words if ASIDE_WORD.fullmatch(w)]
+        if not inside and telling:
+            return True
+        if set(telling) - ARTICLE_WORDS and all(w in telling or w in LAYOUT_WORDS or w.isdigit() for w in words):
+            return True
+    return False
 
 
 def page_blocks(page: str) -> list[tuple[str, str, bool, bool]]:
@@ -90,8 +116,9 @@ def page_blocks(page: str) -> list[tuple[str, str, bool, bool]]:
             if stack and stack[-1][0] == "p":  # a block ends an open paragraph
                 stack.pop()
             names = " ".join(a or b or c for a, b, c in NAMES.findall(match[4])) if match[4] else ""
-            article, named = tag in ("article", "main"), bool(names and ASIDE_WORDS.search(names))
+            article = tag in ("article", "main")
             inside = article or any(x[3] for x in stack)
+            named = names_side_part(names, inside and not article)
             aside = tag in ASIDE or (tag == "header" and not inside) or (named and not article and tag not in ("html", "body"))
             opened += 1
             if article:
@@ -168,10 +195,27 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     return valid.groupBy("host").agg(F.collect_list(F.sort_array("tokens")).alias("template"))
 
 
+def nested_classes(classes: list[list[int]]) -> list[list[int]]:
+    """The classes, each given by its places on a page, that nest into one template.
+
+    Two classes nest if one lies between two neighbouring tokens of the other, or beside it. Larger
+    classes come first; one that is out of order, or interleaves with a class before it, is left out.
+    """
+
+    def in_one_gap(inner: list[int], outer: list[int]) -> bool:
+        return bisect_left(outer, inner[0]) == bisect_left(outer, inner[-1])
+
+    kept: list[list[int]] = []
+    for places in sorted(classes, key=len, reverse=True):
+        if places and places == sorted(places) and all(in_one_gap(places, k) or in_one_gap(k, places) for k in kept):
+            kept.append(places)
+    return kept
+
+
 def article_text(page: str, template: list[list[tuple[float, int]]]) -> str:
     """Text in the article's slots, one line for each block.
 
-    A class whose tokens stand in another order on this page is not part of its template. Text
+    Classes that do not nest on this page are not part of its template. Text
     tokens of the other classes are fixed text. What is left are slots; those inside menus,
     notices and the like are passed over, and where the page marks an article, so is the rest.
     If fixed text makes up most of a marked article, the article itself recurs, with another date
@@ -180,11 +224,9 @@ def article_text(page: str, template: list[list[tuple[float, int]]]) -> str:
     blocks = page_blocks(page)
     tokens = _tokens(blocks) if template else [(0, 0)] * len(blocks)
     first = {t: i for i, t in reversed(list(enumerate(t for pair in tokens for t in pair)))}
-    fixed: set[int] = set()
-    for group in template:
-        places = [first[t] for _, t in group if t in first]
-        if places == sorted(places):
-            fixed.update(t for _, t in group)
+    order = {i: t for t, i in first.items()}
+    nested = nested_classes([[first[t] for _, t in group if t in first] for group in template])
+    fixed = {order[i] for places in nested for i in places}
     slots = [(b, token) for b, (_, token), inside in zip(blocks, tokens, _in_article(blocks)) if inside]
     known = sum(len(b[1]) for b, token in slots if token in fixed)
     if slots and slots[0][0][3] and 2 * known > sum(len(b[1]) for b, _ in slots):
