@@ -36,8 +36,9 @@ SUSPICIOUS = re.compile(
     r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"  # a letter three times in a row
 )
 SPACED_OUT = re.compile(r"(?<!\S)[\w@$!|+](?: [\w@$!|+]){3,}(?!\w)")
-#: Bytes of the word beginnings that count as features beside whole words.
-STEMS = (4, 5)
+#: Bytes of the word beginnings that count as features beside whole words. Insults take many endings in
+#: some languages; a beginning that several words of a text share is a feature of its own.
+STEMS = (4, 5, 6, 7)
 _CLEAN = np.zeros(256, np.uint8)
 _CLEAN[:] = 32
 _CLEAN[ord("a") : ord("z") + 1] = range(ord("a"), ord("z") + 1)
@@ -107,22 +108,32 @@ def features(passage: str, letters: np.ndarray) -> set[bytes]:
 
 
 def text_features(letters: np.ndarray, wanted: set[bytes] | None = None) -> Callable[[str], set[bytes]]:
-    """A function from a text to its features, or to the ``wanted`` ones. It remembers words."""
+    """A function from a text to its features, or to the ``wanted`` ones. It remembers words.
+
+    Beside the features of its words, a text has ``stem*+`` for each beginning of two or more of them.
+    """
     known: dict[str, frozenset[bytes]] = {}
     none: frozenset[bytes] = frozenset()
+    useful = None if wanted is None else wanted | {w.removesuffix(b"+") for w in wanted}
+
+    def of_passage(passage: str) -> frozenset[bytes]:
+        own = features(passage, letters)
+        return frozenset(own if useful is None else own & useful) or none
 
     def find(text: str) -> set[bytes]:
         words = set(text.split())
         if len(known) > 300_000:
             known.clear()
         for word in words.difference(known):
-            own = features(word, letters)
-            known[word] = frozenset(own if wanted is None else own & wanted) or none
-        found = set().union(*{known[w] for w in words})
-        for match in SPACED_OUT.finditer(text):
-            own = features(restore(match.group(), letters), letters)
-            found |= own if wanted is None else own & wanted
-        return found
+            known[word] = of_passage(word)
+        once: set[bytes] = set()
+        shared: set[bytes] = set()
+        for own in [known[w] for w in words] + [of_passage(restore(m.group(), letters)) for m in SPACED_OUT.finditer(text)]:
+            if own:
+                shared |= once & own
+                once |= own
+        once.update(w + b"+" for w in shared if w.endswith(b"*"))
+        return once if wanted is None else once & wanted
 
     return find
 
