@@ -141,7 +141,8 @@ def text_features(letters: np.ndarray, wanted: set[bytes] | None = None) -> Call
 def fit_words(texts: list[str], toxic: np.ndarray, base_rate: float, letters: np.ndarray) -> tuple[dict[bytes, float], float]:
     """Weights of telling words and the intercept of a logistic model.
 
-    Words are chosen by how far their frequency in toxic texts departs from that in others. The
+    Words are chosen by how far their frequency in toxic texts exceeds that in others, so a text
+    without any telling word counts as clean. The
     intercept is set for a share ``base_rate`` of toxic texts, whatever the sample's share is.
     """
     find = text_features(letters)
@@ -150,7 +151,7 @@ def fit_words(texts: list[str], toxic: np.ndarray, base_rate: float, letters: np
     with_word = [Counter(w for f, t in zip(found, toxic) if t == label for w in f) for label in (0, 1)]
     p = {w: (with_word[1][w] / n1, with_word[0][w] / n0) for w in with_word[1].keys() | with_word[0].keys()}
     strength = {
-        w: abs(a - b) / np.sqrt((a * (1 - a) + 0.5 / n1) / n1 + (b * (1 - b) + 0.5 / n0) / n0) for w, (a, b) in p.items()
+        w: (a - b) / np.sqrt((a * (1 - a) + 0.5 / n1) / n1 + (b * (1 - b) + 0.5 / n0) / n0) for w, (a, b) in p.items()
     }
     chosen = sorted((w for w, z in strength.items() if z > 4), key=lambda w: (-strength[w], w))[:FEATURES]
     x = np.array([[w in f for w in chosen] + [True] for f in found], np.float64).reshape(len(texts), -1)
