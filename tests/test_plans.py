@@ -43,3 +43,26 @@ def test_filters_reach_the_scan(spark, small_root):
 def test_latest_snapshot_trims_before_the_shuffle(spark, small_root):
     plan = queries.stg_artists(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def _chart_scans(df) -> int:
+    return sum("FileScan" in line and "weeks_on_chart" in line for line in _plan(df).splitlines())
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to be broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_rows_of_other_dates_are_dropped_before_any_shuffle(spark, small_root, large_tables):
+    plan = _plan(queries.weekly_top_tracks(spark, small_root)).splitlines()
+    scans = [i for i, line in enumerate(plan) if "FileScan" in line and "weeks_on_chart" in line]
+    for i in scans:
+        exchange = max(j for j in range(i) if "Exchange hashpartitioning" in plan[j])
+        assert any("BroadcastHashJoin" in line and "_newest" in line for line in plan[exchange:i])
+    assert scans
