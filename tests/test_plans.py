@@ -66,3 +66,7 @@ def test_rows_of_other_dates_are_dropped_before_any_shuffle(spark, small_root, l
         exchange = max(j for j in range(i) if "Exchange hashpartitioning" in plan[j])
         assert any("BroadcastHashJoin" in line and "_newest" in line for line in plan[exchange:i])
     assert scans
+
+
+def test_charts_are_read_once_for_the_catalogue_lookup(spark, small_root, large_tables):
+    assert _chart_scans(queries.lk_streams_weekly_summary(spark, small_root)) == 1
