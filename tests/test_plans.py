@@ -70,3 +70,8 @@ def test_rows_of_other_dates_are_dropped_before_any_shuffle(spark, small_root, l
 
 def test_charts_are_read_once_for_the_catalogue_lookup(spark, small_root, large_tables):
     assert _chart_scans(queries.lk_streams_weekly_summary(spark, small_root)) == 1
+
+
+def test_chart_rows_stay_in_place_for_their_monthly_share(spark, small_root, large_tables):
+    joins = [line for line in _plan(queries.lk_streams(spark, small_root)).splitlines() if "_month#" in line and "Join" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
