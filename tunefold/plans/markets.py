@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunefold.functions import strip_text, utc_date
 from tunefold.operators import latest_per_key, left_lookup
 from tunefold.plans import duckdb_text as _sql
+from tunefold.sources.tables import stored
 
 CONTROLS = ["country", "chart_type", "year_month"]
 
@@ -67,12 +68,16 @@ def match_uncatalogued_tracks(charts: DataFrame, tracks: DataFrame) -> DataFrame
 
     A catalogue artist matches the whole credit line or its leading credits. Names compare in lower
     case without white space at their ends. Catalogue tracks are counted per name first, so a common
-    title joins as one row; a catalogue track has one name, so the counts add up.
+    title joins as one row; a catalogue track has one name, so the counts add up. The chart rows are
+    read once, and counted per track and name before anything is joined.
     """
-    missing = charts.where(F.col("track_id") != "").join(
-        tracks.select(F.col("id").alias("track_id")), "track_id", "left_anti"
+    named = (
+        charts.where(F.col("track_id") != "")
+        .groupBy("track_id", "track_name", "artist_names")
+        .agg(F.count(F.lit(1)).alias("chart_rows"), F.sum("streams").alias("streams"))
     )
-    totals = missing.groupBy("track_id").agg(F.count(F.lit(1)).alias("chart_rows"), F.sum("streams").alias("streams"))
+    missing = stored(named.join(tracks.select(F.col("id").alias("track_id")), "track_id", "left_anti"), "uncatalogued")
+    totals = missing.groupBy("track_id").agg(F.sum("chart_rows").alias("chart_rows"), F.sum("streams").alias("streams"))
 
     def name(c):
         return F.lower(strip_text(c))
