@@ -75,3 +75,8 @@ def test_charts_are_read_once_for_the_catalogue_lookup(spark, small_root, large_
 def test_chart_rows_stay_in_place_for_their_monthly_share(spark, small_root, large_tables):
     joins = [line for line in _plan(queries.lk_streams(spark, small_root)).splitlines() if "_month#" in line and "Join" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+@pytest.mark.parametrize("query", ["match_uncatalogued_tracks", "recomputed_chart_history"])
+def test_charts_are_loaded_once(spark, small_root, query):
+    assert not any("loaded_at" in s for s in _read_schemas(getattr(queries, query)(spark, small_root)))

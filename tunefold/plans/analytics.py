@@ -16,6 +16,7 @@ from tunefold.functions import parse_partial_date
 from tunefold.operators import top_k_per_group
 from tunefold.plans import duckdb_text as _sql
 from tunefold.plans import gold as _gold
+from tunefold.sources.tables import stored
 
 # Relative standard deviation of the HyperLogLog++ sketches behind the approximate counts.
 DISTINCT_RSD_TIGHT = 0.005
@@ -303,35 +304,36 @@ def recomputed_chart_history(charts: DataFrame) -> DataFrame:
 
     A series is (country, frequency ignoring case). Per track the history is first reduced to
     one best rank per chart date, so the windows run over a track's dates, never its rows; the
-    previous chart date of each series comes from a window over the series' distinct dates.
+    previous chart date of each series comes from a window over the series' distinct dates. A
+    track's previous rank is that of its date before, if the series has no chart in between. The
+    few columns needed are stored first, so that the charts are loaded once.
     """
+    needed = ["chart_date", "country", "chart_type", "rank", "track_id", "peak_rank", "weeks_on_chart", "previous_rank"]
+    charts = stored(charts.select(*needed), "chart-ranks")
     rows = charts.where(F.col("rank").isNotNull() & (F.col("track_id") != "")).withColumn(
         "_series_type", F.lower("chart_type")
     )
     series = ["country", "_series_type"]
     per_date = rows.groupBy(*series, "track_id", "chart_date").agg(F.min("rank").alias("_best"))
-    history_w = Window.partitionBy(*series, "track_id").orderBy("chart_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    by_date = Window.partitionBy(*series, "track_id").orderBy("chart_date")
+    history_w = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     history = per_date.select(
         *series,
         "track_id",
         "chart_date",
         F.min("_best").over(history_w).alias("calc_peak_rank"),
         F.count(F.lit(1)).over(history_w).alias("calc_weeks"),
+        F.lag("chart_date").over(by_date).alias("_own_date"),
+        F.lag("_best").over(by_date).alias("_own_rank"),
     )
     dates = rows.select(*series, "chart_date").distinct()
     prev = dates.withColumn(
         "_prev_date", F.lag("chart_date").over(Window.partitionBy(*series).orderBy("chart_date"))
     )
-    previous_rank = prev.join(
-        per_date.select(*series, "track_id", F.col("chart_date").alias("_prev_date"), F.col("_best").alias("calc_previous_rank")),
-        [*series, "_prev_date"],
-        "inner",
-    ).select(*series, "track_id", "chart_date", "calc_previous_rank")
     out = (
         rows.join(history, [*series, "track_id", "chart_date"], "left")
-        .join(previous_rank, [*series, "track_id", "chart_date"], "left")
+        .join(F.broadcast(prev), [*series, "chart_date"], "left")  # one row per chart
+        .withColumn("calc_previous_rank", F.when(F.col("_own_date") == F.col("_prev_date"), F.col("_own_rank")))
     )
     file_previous = F.when(F.col("previous_rank") >= 1, F.col("previous_rank"))
     mismatch = (
