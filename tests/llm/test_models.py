@@ -176,6 +176,23 @@ def test_quality_of_held_out_and_odd_texts(make_docs, spark):
     assert len(odd) == 5 and all(0 <= x <= 1 for x in odd)
 
 
+def test_quality_is_learned_from_every_labelled_text(make_docs, spark):
+    from tunefold.llm.storage import saved
+
+    # Bad texts of the rare second form are few; a model of some of the labels would not know all of them.
+    rows = [(i, "stone walk" if i % 8 else "bridge " * 9 if i % 64 else "### ###") for i in range(8000)]
+    docs = saved(make_docs(rows), "labelled")
+    known = docs.select("doc_id", F.when(F.col("doc_id") % 8 == 0, 0).otherwise(1).alias("good"))
+    blocks = preference._blocks(docs, known, {0: 1000, 1: 7000})
+    seen = preference._total(blocks, lambda x, good, first: np.array([first.sum(), (first & good).sum(), len(x[~good])]))
+    assert blocks.count() == 7 and list(seen) == [8000, 7000, 1000]
+    rare = preference._blocks(docs, known.where("good = 1 or doc_id < 80"), {0: 10, 1: 7000})
+    assert list(preference._total(rare, lambda x, good, first: np.array([first.sum(), (~good).sum()]))) == [7010, 70]
+    model = preference.fit_quality(docs, known.withColumnRenamed("good", "quality"), F.lit(True))
+    found = preference.score_quality(docs, model).where((F.col("score") >= 0.5) != (F.col("doc_id") % 8 > 0))
+    assert found.count() == 0
+
+
 def test_quality_without_pairs(make_docs, spark):
     docs = make_docs([(1, "a tree"), (2, None)])
     labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents of each kind that the model learns from at most, and opponents of each.
-SAMPLE, OPPONENTS = 3000, 6
+from tunefold.llm.storage import saved
+from tunefold.operators import running_total
+
+#: Opponents of each labelled document.
+OPPONENTS = 6
+#: Documents of the commoner kind in a block, and of the rarer kind at least.
+BLOCK, RARER = 1000, 100
 #: Buckets of hashed words, and words that a task remembers before it starts anew.
 WORD_BUCKETS, KNOWN_WORDS = 128, 300_000
 #: Pull of the weights towards 0, per pair.
@@ -72,30 +77,48 @@ def text_features() -> Callable[[str], np.ndarray]:
     return find
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, base_rate: float) -> Model:
-    """Fit a model to documents that are ``good`` or not; ``base_rate`` is the share of good ones.
-
-    Every document meets ``OPPONENTS`` of the other kind.
-    """
-    mean, spread = features.mean(axis=0), features.std(axis=0)
-    spread[spread < 1e-6] = 1
-    x = ((features - mean) / spread).astype(np.float64)
+def _opponents(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of winners and losers: every document meets ``OPPONENTS`` of the other kind."""
     winners, losers = np.flatnonzero(good), np.flatnonzero(~good)
+    if not len(winners) or not len(losers):
+        return winners[:0], losers[:0]
     turns = np.arange(max(len(winners), len(losers)) * OPPONENTS)
     # The second list moves on by one each time around the first, so that opponents change.
-    a, b = winners[turns % len(winners)], losers[(turns + turns // len(winners) + turns // len(losers)) % len(losers)]
-    weights = np.zeros(x.shape[1])
-    for _ in range(12):  # Newton steps on the logistic loss of the differences
-        slope, curve = RIDGE * weights, RIDGE * np.eye(len(weights))
-        for at in range(0, len(a), 4096):
-            ahead = x[a[at : at + 4096]] - x[b[at : at + 4096]]
-            loses = 1 / (1 + np.exp(np.clip(ahead @ weights, -30, 30)))
-            slope -= loses @ ahead / len(a)
-            curve += (ahead * (loses * (1 - loses))[:, None]).T @ ahead / len(a)
+    return winners[turns % len(winners)], losers[(turns + turns // len(winners) + turns // len(losers)) % len(losers)]
+
+
+def _pull(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number of pairs, and slope and curvature of their logistic loss, in one row of numbers."""
+    a, b = _opponents(good)
+    slope, curve = np.zeros(len(weights)), np.zeros((len(weights),) * 2)
+    for at in range(0, len(a), 4096):
+        ahead = x[a[at : at + 4096]] - x[b[at : at + 4096]]
+        loses = 1 / (1 + np.exp(np.clip(ahead @ weights, -30, 30)))
+        slope -= loses @ ahead
+        curve += (ahead * (loses * (1 - loses))[:, None]).T @ ahead
+    return np.r_[len(a), slope, curve.ravel()]
+
+
+def _newton(pull: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
+    """Weights with the least loss; ``pull`` gives what ``_pull`` does, over all pairs."""
+    weights = np.zeros(width)
+    for _ in range(12):
+        found = pull(weights)
+        slope = found[1 : width + 1] / found[0] + RIDGE * weights
+        curve = found[width + 1 :].reshape(width, width) / found[0] + RIDGE * np.eye(width)
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-4:
             break
+    return weights
+
+
+def fit_preferences(features: np.ndarray, good: np.ndarray, base_rate: float) -> Model:
+    """Fit a model to documents in memory that are ``good`` or not; ``base_rate`` is the share of good ones."""
+    mean, spread = features.mean(axis=0), features.std(axis=0)
+    spread[spread < 1e-6] = 1
+    x = ((features - mean) / spread).astype(np.float64)
+    weights = _newton(lambda weights: _pull(x, good, weights), x.shape[1])
     return Model(mean, spread, weights, _threshold(x @ weights, good, base_rate))
 
 
@@ -110,31 +133,105 @@ def _threshold(scores: np.ndarray, good: np.ndarray, base_rate: float) -> float:
     return float((ranked[at] + ranked[at + 1]) / 2)
 
 
+def _blocks(docs: DataFrame, known: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Features of all labelled documents in stored blocks, within which they meet.
+
+    The commoner kind is dealt over the blocks, and so is the rarer one; each of its documents goes to
+    as many blocks as it takes to have about ``RARER`` in each. ``first`` marks one copy of each.
+    """
+    common = max(sizes, key=sizes.get)
+    blocks = max(1, sizes[common] // BLOCK)
+    copies = min(blocks, -(-blocks * RARER // sizes[1 - common]))
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("good") == common, 0).otherwise(copies - 1)))
+    # Copies lie in different blocks, as there are no more of them than blocks.
+    place = F.pmod(F.xxhash64("doc_id") % blocks + F.col("copy"), F.lit(blocks))
+
+    def find(batches):
+        features = text_features()
+        for batch in batches:
+            found = [features(t or "").tobytes() for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "good": batch["good"], "features": found})
+
+    rows = docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "good", "text")
+    found = rows.mapInPandas(find, "doc_id bigint, good int, features binary")
+    placed = found.withColumn("copy", copy).withColumn("block", place)
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "features"])
+        good, first = (rows["good"] == 1).to_numpy(), (rows["copy"] == 0).to_numpy()
+        return pd.DataFrame({"good": [good.tobytes()], "first": [first.tobytes()], "features": [b"".join(rows["features"])]})
+
+    return saved(placed.groupBy("block").applyInPandas(gather, "good binary, first binary, features binary"), "labelled-features")
+
+
+def _open(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Features, kind and ``first`` of each block."""
+    for batch in batches:
+        for good, first, features in zip(batch["good"], batch["first"], batch["features"]):
+            kinds = np.frombuffer(good, bool)
+            yield np.frombuffer(features, np.float32).reshape(len(kinds), -1), kinds, np.frombuffer(first, bool)
+
+
+def _total(blocks: DataFrame, measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``measure`` over all blocks. Tasks add up their own, and a few tasks add up those sums."""
+
+    def add(batches):
+        total = sum(measure(*block) for block in _open(batches))
+        if np.ndim(total):
+            yield pd.DataFrame({"total": [total]})
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"total": [np.sum(np.stack(rows["total"]), axis=0)]})
+
+    sums = blocks.mapInPandas(add, "total array<double>").groupBy(F.spark_partition_id() % 16)
+    return np.sum([r["total"] for r in sums.applyInPandas(merge, "total array<double>").collect()], axis=0)
+
+
+def _best_cut(scores: DataFrame) -> float:
+    """The middle of the cuts between ``scores`` (score, good) that put fewest texts on the wrong side."""
+    # Good texts up to a score, less the bad ones: what a cut above it gets wrong, but for a constant.
+    lead = scores.groupBy("score").agg(F.sum(2 * F.col("good") - 1).alias("lead"))
+    cuts = saved(running_total(lead, "lead", [], ["score"], "wrong").select("score", "wrong"), "cuts")
+    top = cuts.agg(F.max("score")).first()[0]
+    below = cuts.where(F.col("score") < top)
+    least = below.agg(F.min("wrong")).first()[0]
+    if least is None:  # all texts score alike
+        return top
+    low = below.where(F.col("wrong") == least).agg(F.expr("percentile_disc(0.5) within group (order by score)")).first()[0]
+    return (low + cuts.where(F.col("score") > low).agg(F.min("score")).first()[0]) / 2
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "quality") -> Model | float:
-    """Fit ``fit_preferences`` on up to ``SAMPLE`` labelled documents of each kind.
+    """Fit the model to all labelled documents.
 
-    ``labels`` has doc_id and ``label`` (0 or 1); ``usable`` selects the rows it may learn from. The sample is
-    taken by the hash of doc_id, so it is the same in every run. Only the features reach the
-    driver. If one kind is missing there are no pairs, and the result is the share of good ones.
+    ``labels`` has doc_id and ``label`` (0 or 1); ``usable`` selects the rows it may learn from. Features are
+    stored in blocks, and each step of the fit sums over all of them; only sums reach the driver.
+    If one kind is missing there are no pairs, and the result is the share of good ones.
     """
-    known = labels.where(usable & F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("good"))
+    known = labels.where(usable & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("good"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     sizes = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
     if len(sizes) < 2:
         return 1.0 if 1 in sizes else 0.0 if sizes else 0.5
-    some = [known.where(F.col("good") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for k in (0, 1)]
-    sample = F.broadcast(some[0].unionByName(some[1]))  # at most 2 * SAMPLE short rows
+    blocks = _blocks(docs, known, sizes)
 
-    def find(batches):
-        features = text_features()
-        for batch in batches:
-            yield pd.DataFrame({"good": batch["good"], "features": [features(t or "") for t in batch["text"]]})
-
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("good", "text")
-    found = rows.mapInPandas(find, "good int, features array<float>").toPandas()
-    good = found["good"].to_numpy() == 1
-    if good.all() or not good.any():  # labels without their documents
-        return float(good.all() and len(good) > 0)
-    return fit_preferences(np.stack(found["features"]), good, sizes[1] / (sizes[0] + sizes[1]))
+    def moments(x, good, first):
+        own = x[first].astype(np.float64)
+        return np.r_[len(own), own.sum(axis=0), (own**2).sum(axis=0)]
+
+    count, *sums = _total(blocks, moments)
+    mean, square = np.array(sums).reshape(2, -1) / count
+    spread = np.sqrt(np.maximum(square - mean**2, 0))
+    spread[spread < 1e-6] = 1
+    weights = _newton(
+        lambda weights: _total(blocks, lambda x, good, first: _pull((x - mean) / spread, good, weights)), len(mean)
+    )
+
+    def score(batches):
+        for x, good, first in _open(batches):
+            yield pd.DataFrame({"score": ((x - mean) / spread @ weights)[first], "good": good[first].astype(np.int32)})
+
+    return Model(mean, spread, weights, _best_cut(blocks.mapInPandas(score, "score double, good int")))
 
 
 def score_quality(docs: DataFrame, model: Model | float) -> DataFrame:
