@@ -80,3 +80,9 @@ def test_chart_rows_stay_in_place_for_their_monthly_share(spark, small_root, lar
 @pytest.mark.parametrize("query", ["match_uncatalogued_tracks", "recomputed_chart_history"])
 def test_charts_are_loaded_once(spark, small_root, query):
     assert not any("loaded_at" in s for s in _read_schemas(getattr(queries, query)(spark, small_root)))
+
+
+def test_quarantine_moves_no_chart_cells(spark, small_root, large_tables):
+    plan = _plan(queries.chart_rows_quarantine(spark, small_root))
+    sent = plan.split("Exchange hashpartitioning(file_name", 1)[1].split("FileScan", 1)[0]
+    assert "AS _no_uri" in sent
