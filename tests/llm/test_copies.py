@@ -72,6 +72,26 @@ def test_a_phrase_in_every_document_brings_no_candidates(make_docs):
     assert {(r.u, r.v) for r in jaccard_join.near_pairs(sets, 80).collect()} == {(2 * i + 1, 2 * i) for i in range(0, 600, 10)}
 
 
+def test_chance_phrases_do_not_chain_regions(make_docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LEAF", 20)
+    rng = random.Random(23)
+    rows = []
+    for group in range(40):
+        words = [f"w{rng.randint(0, 10**6)}" for _ in range(200)]
+        for _ in range(4):
+            copy = list(words)
+            copy[rng.randrange(200)] = "changed"
+            # Every group shares a phrase with the next one, and nothing else.
+            links = [f"phrase{(group + i) % 40}of{j}" for i in (0, 1) for j in range(5)]
+            rows.append((len(rows), " ".join(copy + links)))
+    found = jaccard_join.similar_documents(make_docs(rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == classes(rows, 5, 80)
+    sets = jaccard_join.shingle_sets(make_docs(rows), 5).withColumnRenamed("doc_id", "node")
+    chained = sets.selectExpr("node", "0L AS component")
+    regions = jaccard_join.split_regions(chained, sets, 90).collect()
+    assert {r.node: r.component for r in regions} == {i: i - i % 4 for i in range(160)}
+
+
 def without_repeats(rows, length=50):
     first, out = {}, {}
     for i, text in sorted(rows):

@@ -6,6 +6,9 @@ is at most twice the radius farther than its nearest one. Unrelated documents ar
 1, where pivots tell nothing apart. The outermost regions therefore come from sketches, the least
 hashes of each set: of linked sets they share most. Documents with too few hashes that any
 other document holds are out, and the others meet over the rarest hashes that they share.
+The more documents there are, the more unrelated ones share some hash by chance, and chains of them
+would end in one region. Large regions are therefore split: their documents meet again only if they
+agree in several hashes at once.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ TILE_SHINGLES = 8_000_000
 #: Hashes in a sketch, and the probability that linked sketches share fewer than ``least_shared``.
 #: It is of the order at which the 64-bit hashes of two different shingles are equal.
 SKETCH, MISSED = 64, 1e-14
+#: Groups of hashes, at most, by which the documents of a large region meet again.
+BANDS = 256
 
 
 class Shingler:
@@ -119,6 +124,58 @@ def near_pairs(classes: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("node").alias("u"), "v").distinct()
 
 
+def bands(percent: int) -> tuple[int, int]:
+    """Number of bands and of hashes in each by which linked sketches agree in a band, but for ``MISSED``.
+
+    A sketch gives one value for each of many hash functions, its least one. Two sketches with ``k`` hashes in common
+    agree in such a value with the probability ``k / (2 * SKETCH - k)``, and in a band if they agree in all of it.
+    """
+    p, best = percent / 100, (BANDS, 1)
+    shared = np.arange(SKETCH + 1)
+    chance = np.array([comb(SKETCH, k) * p**k * (1 - p) ** (SKETCH - k) for k in shared])
+    for rows in range(1, 9):
+        apart = 1 - (shared / (2 * SKETCH - shared)) ** rows
+        enough = [n for n in range(1, BANDS + 1) if chance @ apart**n <= MISSED]
+        if not enough:
+            break
+        best = enough[0], rows
+    return best
+
+
+def split_regions(regions: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``node, component`` of ``regions`` with those of more than ``LEAF`` documents split into smaller ones.
+
+    Documents that can link with none are left out of the split regions.
+    """
+    sizes = regions.groupBy("component").agg(F.count("*").alias("n"))
+    large = saved(sizes.where(F.col("n") > LEAF).select("component"), "large-regions")
+    if large.isEmpty():
+        return regions
+    n_bands, rows = bands(percent)
+    factors = np.random.default_rng(1).integers(0, 1 << 32, n_bands * rows, dtype=np.uint32) | np.uint32(1)
+
+    def sign(batches):
+        for batch in batches:
+            found = []
+            for region, sketch in zip(batch["component"], batch["sketch"]):
+                values = (np.asarray(sketch, np.int64).view(np.uint64) >> np.uint64(7)).astype(np.uint32)
+                least = np.multiply.outer(factors, values).min(axis=1).astype(np.uint64).reshape(n_bands, rows)
+                band = np.arange(n_bands, dtype=np.uint64) ^ mix(np.array([region], np.int64).view(np.uint64))
+                for i in range(rows):
+                    band = mix(band ^ least[:, i])
+                found.append(band.view(np.int64))
+            yield pd.DataFrame({"node": batch["node"], "bands": found})
+
+    crowded = regions.join(large, "component", "left_semi").join(classes.select("node", "sketch"), "node")
+    signed = crowded.select("node", "component", "sketch").mapInPandas(sign, "node bigint, bands array<bigint>")
+    held = saved(signed, "bands").select("node", F.explode("bands").alias("band"))
+    first = held.groupBy("band").agg(F.min("node").alias("v"), F.count("*").alias("n")).where("n > 1")
+    pairs = held.join(first, "band").where(F.col("node") != F.col("v")).select(F.col("node").alias("u"), "v")
+    pairs = saved(pairs.distinct(), "band-pairs")
+    parts = connected_components(pairs.select(F.col("u").alias("node")).union(pairs.select("v")), pairs)
+    return regions.join(large, "component", "left_anti").select("node", "component").unionByName(parts)
+
+
 class Region:
     """Documents that may link, with their shingle sets; ``root`` keeps who is linked to whom."""
 
@@ -223,7 +280,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     classes = saved(classes, "shingle-classes")
     near = saved(near_pairs(classes, percent), "near")
     nodes = near.select(F.col("u").alias("node")).union(near.select("v")).distinct()
-    regions = connected_components(nodes, near).join(classes.select("node", "n_shingles"), "node")
+    regions = split_regions(saved(connected_components(nodes, near), "near-regions"), classes, percent)
+    regions = regions.join(classes.select("node", "n_shingles"), "node")
     regions = saved(regions.select(F.col("node").alias("doc_id"), "n_shingles", F.col("component").alias("region")), "regions")
     links = saved(join_regions(docs, regions, words, percent), "links")
     ends = links.select(F.col("u").alias("node")).union(links.select("v"))
