@@ -67,3 +67,13 @@ def test_changes_count_repeated_rows_one_by_one(spark):
     after = spark.createDataFrame([("x", None, "2")] * 5 + [(None, 2.0, "1")], schema)
     assert tuple(lakehouse.table_changes(before, after).first()) == (5, 6, 3, 2)
     assert tuple(lakehouse.table_changes(before.limit(0), after.limit(0)).first()) == (0, 0, 0, 0)
+
+
+def test_table_changes_move_digests_only(spark):
+    rows = [(1, None, "x", 0.0), (2, "ab", "c", 1.5), (3, None, None, None)]
+    after = spark.createDataFrame([*rows, (2, "a", "bc", 1.5)], "id long, a string, b string, share double")
+    before = spark.createDataFrame([(1, "x", None, 0.0), rows[1], rows[2], (1, None, "x", -0.0)], after.schema)
+    changes = lakehouse.table_changes(before, after)
+    assert tuple(changes.first()) == (4, 4, 1, 1)
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [_high" in plan and "Aggregate [id" not in plan
