@@ -32,6 +32,11 @@ def test_chart_audit_scan_reads_only_needed_columns(spark, small_root):
     assert schemas and all("artist_names" not in s and "streams" not in s for s in schemas)
 
 
+def test_forecast_moves_only_the_cells_it_needs(spark, small_root):
+    schemas = _read_schemas(queries.forecast_chart_streams(spark, small_root))
+    assert schemas and all("artist_names" not in s and "weeks_on_chart" not in s for s in schemas)
+
+
 def test_filters_reach_the_scan(spark, small_root):
     from tunefold.sources.landed import read_landed
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SERIES = ["country", "chart_type"]
+#: Columns of the chart table that a forecast needs.
+PLAY_COLUMNS = (*SERIES, "chart_date", "track_id", "streams")
 #: How far a forecast follows the last change: 0 repeats the last plays, below 0 smooths them.
 TRENDS = (0.0, 0.2, -0.2, -0.4)
 
