@@ -193,6 +193,16 @@ def test_quality_is_learned_from_every_labelled_text(make_docs, spark):
     assert found.count() == 0
 
 
+def test_quality_joins_features_and_not_texts(make_docs, spark, monkeypatch):
+    stored, saved = [], preference.saved
+    monkeypatch.setattr(preference, "saved", lambda df, purpose: stored.append(df) or saved(df, purpose))
+    docs = make_docs([(i, f"{'good' if i % 2 else 'bad'} words {i}") for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    preference.fit_quality(docs, labels, F.lit(True))
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("MapInPandas")
+
+
 def test_quality_without_pairs(make_docs, spark):
     docs = make_docs([(1, "a tree"), (2, None)])
     labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")

@@ -150,10 +150,10 @@ def _blocks(docs: DataFrame, known: DataFrame, sizes: dict[int, int]) -> DataFra
         features = text_features()
         for batch in batches:
             found = [features(t or "").tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "good": batch["good"], "features": found})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "features": found})
 
-    rows = docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "good", "text")
-    found = rows.mapInPandas(find, "doc_id bigint, good int, features binary")
+    # The texts stay where they are: only their features, which are smaller, go into the join.
+    found = docs.select("doc_id", "text").mapInPandas(find, "doc_id bigint, features binary").join(known, "doc_id")
     placed = found.withColumn("copy", copy).withColumn("block", place)
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
@@ -204,7 +204,8 @@ def _best_cut(scores: DataFrame) -> float:
 def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "quality") -> Model | float:
     """Fit the model to all labelled documents.
 
-    ``labels`` has doc_id and ``label`` (0 or 1); ``usable`` selects the rows it may learn from. Features are
+    ``labels`` has doc_id and ``label`` (0 or 1); ``usable`` selects the rows it may learn from. All of ``docs`` are
+    read, so leave out those that cannot be among them. Features are
     stored in blocks, and each step of the fit sums over all of them; only sums reach the driver.
     If one kind is missing there are no pairs, and the result is the share of good ones.
     """

@@ -126,7 +126,7 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
 def preferred_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labels."""
     docs, held_out = _table(spark, root, "documents"), _remainder(3) == 1
-    model = preference.fit_quality(docs, _table(spark, root, "labels"), ~held_out)
+    model = preference.fit_quality(docs.where(~held_out), _table(spark, root, "labels"), ~held_out)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return preference.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
