@@ -133,6 +133,18 @@ def test_disguised_insults_are_restored_and_scored(make_docs, spark):
     assert all(0 <= found[i] < 0.5 for i in (50, 51, 52)), found
 
 
+def test_labelled_texts_are_read_by_tasks_only(make_docs, spark, monkeypatch):
+    docs = make_docs([(i, "you idiot" if i % 4 == 0 else "my friend") for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    letters, fetched = toxicity.fit_letters(docs), []
+    for name in ("collect", "toPandas"):
+        fetch = getattr(type(docs), name)
+        monkeypatch.setattr(type(docs), name, lambda self, fetch=fetch: fetched.append(self.columns) or fetch(self))
+    weights, _ = toxicity.fit_toxicity(docs, labels, F.lit(True), letters)
+    assert b"idiot" in weights and b"friend" not in weights
+    assert fetched and not any("text" in columns for columns in fetched)
+
+
 def test_spaced_insults_are_found_beside_other_words_and_with_lookalikes(make_docs, spark):
     rng = random.Random(13)
 

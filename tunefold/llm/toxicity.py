@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunefold.llm.storage import discard, saved
+
 #: Letters that other characters commonly stand for.
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -138,23 +140,52 @@ def text_features(letters: np.ndarray, wanted: set[bytes] | None = None) -> Call
     return find
 
 
-def fit_words(texts: list[str], toxic: np.ndarray, base_rate: float, letters: np.ndarray) -> tuple[dict[bytes, float], float]:
-    """Weights of telling words and the intercept of a logistic model.
+def telling_words(rows: DataFrame, toxic: int, clean: int, letters: np.ndarray) -> list[bytes]:
+    """The features that speak most for toxicity, ``FEATURES`` at most.
 
-    Words are chosen by how far their frequency in toxic texts exceeds that in others, so a text
-    without any telling word counts as clean. The
-    intercept is set for a share ``base_rate`` of toxic texts, whatever the sample's share is.
+    They are chosen by how far their frequency in the ``toxic`` texts of ``rows`` (text, toxic) exceeds that in the
+    ``clean`` ones, so a text without any telling word counts as clean.
     """
-    find = text_features(letters)
-    found = [find(t) for t in texts]
-    n1, n0 = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
-    with_word = [Counter(w for f, t in zip(found, toxic) if t == label for w in f) for label in (0, 1)]
-    p = {w: (with_word[1][w] / n1, with_word[0][w] / n0) for w in with_word[1].keys() | with_word[0].keys()}
-    strength = {
-        w: (a - b) / np.sqrt((a * (1 - a) + 0.5 / n1) / n1 + (b * (1 - b) + 0.5 / n0) / n0) for w, (a, b) in p.items()
-    }
-    chosen = sorted((w for w, z in strength.items() if z > 4), key=lambda w: (-strength[w], w))[:FEATURES]
-    x = np.array([[w in f for w in chosen] + [True] for f in found], np.float64).reshape(len(texts), -1)
+
+    def count(batches):
+        find = text_features(letters)
+        counts = Counter()
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["toxic"]):
+                counts.update((w, label) for w in find(text))
+        yield pd.DataFrame([(w, label, n) for (w, label), n in counts.items()], columns=["word", "toxic", "n"])
+
+    counted = rows.select("text", "toxic").mapInPandas(count, "word binary, toxic int, n bigint")
+    share = {k: F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)) / n for k, n in ((1, toxic), (0, clean))}
+    p = counted.groupBy("word").agg(share[1].alias("a"), share[0].alias("b"))
+    spread = F.expr(f"sqrt((a * (1 - a) + 0.5D / {toxic}) / {toxic} + (b * (1 - b) + 0.5D / {clean}) / {clean})")
+    strength = p.select("word", ((F.col("a") - F.col("b")) / spread).alias("strength")).where("strength > 4")
+    return [bytes(r["word"]) for r in strength.orderBy(F.desc("strength"), "word").limit(FEATURES).collect()]
+
+
+def fit_words(rows: DataFrame, base_rate: float, letters: np.ndarray) -> tuple[dict[bytes, float], float]:
+    """Weights of telling words and the intercept of a logistic model of ``rows`` (text, toxic).
+
+    The texts are read by tasks; only the numbers of the telling words in each leave them. The
+    intercept is set for a share ``base_rate`` of toxic texts, whatever the share in ``rows`` is.
+    """
+    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    n1, n0 = max(1, sizes.get(1, 0)), max(1, sizes.get(0, 0))
+    chosen = telling_words(rows, n1, n0, letters)
+    place = {w: i for i, w in enumerate(chosen)}
+
+    def look_up(batches):
+        find = text_features(letters, set(place))
+        for batch in batches:
+            yield pd.DataFrame({"toxic": batch["toxic"], "words": [sorted(place[w] for w in find(t)) for t in batch["text"]]})
+
+    found = rows.select("text", "toxic").mapInPandas(look_up, "toxic int, words array<int>").collect()
+    found = sorted((r["toxic"], r["words"]) for r in found)  # sums of doubles depend on the order
+    toxic = np.array([label for label, _ in found], np.float64)
+    x = np.zeros((len(found), len(chosen) + 1))
+    x[:, -1] = 1
+    for row, (_, words) in zip(x, found):
+        row[words] = 1
     weight, ridge = np.zeros(x.shape[1]), np.r_[np.full(len(chosen), RIDGE), 1e-3]
     for _ in range(25):  # Newton steps
         guess = 1 / (1 + np.exp(-np.clip(x @ weight, -30, 30)))
@@ -171,15 +202,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, letters: np
     ``labels`` has doc_id and toxic (0 or 1); ``usable`` selects the rows it may learn from. The
     sample is taken by the hash of doc_id, so it is the same in every run.
     """
-    known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return {}, float(-30 if 1 not in sizes else 30)
     some = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for t in (0, 1)]
     sample = F.broadcast(some[0].unionByName(some[1]))  # at most 2 * SAMPLE short rows
-    rows = docs.where("text is not null").select("doc_id", "text").join(sample, "doc_id").toPandas()
-    rate = sizes[1] / (sizes[0] + sizes[1])
-    return fit_words(rows["text"].tolist(), rows["toxic"].to_numpy(np.float64), rate, letters)
+    rows = saved(docs.where("text is not null").join(sample, "doc_id").select("text", "toxic"), "labelled-texts")
+    model = fit_words(rows, sizes[1] / (sizes[0] + sizes[1]), letters)
+    discard(rows)
+    return model
 
 
 def score_toxicity(docs: DataFrame, letters: np.ndarray, weights: dict[bytes, float], intercept: float) -> DataFrame:
