@@ -92,6 +92,28 @@ def test_chance_phrases_do_not_chain_regions(make_docs, monkeypatch):
     assert {r.node: r.component for r in regions} == {i: i - i % 4 for i in range(160)}
 
 
+def test_near_copies_of_a_large_region_meet_in_few_pairs(make_docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LEAF", 20)
+    rng = random.Random(29)
+    rows = []
+    for i in range(300):
+        words = [f"w{j}" for j in range(400)]
+        for _ in range(3):
+            words[rng.randrange(400)] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    sets = jaccard_join.shingle_sets(make_docs(rows), 3).withColumnRenamed("doc_id", "node")
+    met, distinct = [], type(sets).distinct
+
+    def counted(self):
+        met.append(self.count() if self.columns == ["u", "v"] else 0)
+        return distinct(self)
+
+    monkeypatch.setattr(type(sets), "distinct", counted)
+    regions = jaccard_join.split_regions(sets.selectExpr("node", "0L AS component"), sets, 90).collect()
+    assert {r.node: r.component for r in regions} == dict.fromkeys(range(300), 0)
+    assert max(met) < 40 * len(rows)  # not one for each of the 147 bands
+
+
 def without_repeats(rows, length=50):
     first, out = {}, {}
     for i, text in sorted(rows):

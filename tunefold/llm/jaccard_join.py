@@ -33,6 +33,8 @@ TILE_SHINGLES = 8_000_000
 SKETCH, MISSED = 64, 1e-14
 #: Groups of hashes, at most, by which the documents of a large region meet again.
 BANDS = 256
+#: One in so many of them is compared first, to unite near copies.
+FIRST_BANDS = 8
 
 
 class Shingler:
@@ -142,6 +144,14 @@ def bands(percent: int) -> tuple[int, int]:
     return best
 
 
+def band_components(held: DataFrame) -> DataFrame:
+    """``node, component`` of the nodes of ``held`` (node, band) that share a band with another one."""
+    first = held.groupBy("band").agg(F.min("node").alias("v"), F.max("node").alias("last")).where("v < last")
+    pairs = held.join(first, "band").where(F.col("node") != F.col("v")).select(F.col("node").alias("u"), "v")
+    pairs = saved(pairs.distinct(), "band-pairs")
+    return connected_components(pairs.select(F.col("u").alias("node")).union(pairs.select("v")), pairs)
+
+
 def split_regions(regions: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """``node, component`` of ``regions`` with those of more than ``LEAF`` documents split into smaller ones.
 
@@ -168,11 +178,21 @@ def split_regions(regions: DataFrame, classes: DataFrame, percent: int) -> DataF
 
     crowded = regions.join(large, "component", "left_semi").join(classes.select("node", "sketch"), "node")
     signed = crowded.select("node", "component", "sketch").mapInPandas(sign, "node bigint, bands array<bigint>")
-    held = saved(signed, "bands").select("node", F.explode("bands").alias("band"))
-    first = held.groupBy("band").agg(F.min("node").alias("v"), F.count("*").alias("n")).where("n > 1")
-    pairs = held.join(first, "band").where(F.col("node") != F.col("v")).select(F.col("node").alias("u"), "v")
-    pairs = saved(pairs.distinct(), "band-pairs")
-    parts = connected_components(pairs.select(F.col("u").alias("node")).union(pairs.select("v")), pairs)
+    signed = saved(signed, "bands")
+    # Near copies agree in most bands. The first few unite them, and they count as one document in the others.
+    few = -(-n_bands // FIRST_BANDS)
+    near = band_components(signed.select("node", F.explode(F.slice("bands", 1, few)).alias("band")))
+    near = saved(near.withColumnRenamed("component", "group"), "near-groups")
+    grouped = signed.join(near, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    rest = F.explode(F.slice("bands", few + 1, n_bands)).alias("band")
+    united = band_components(grouped.select(F.col("group").alias("node"), rest).distinct())
+    parts = (
+        signed.select("node")
+        .join(near, "node", "left")
+        .join(united.withColumnRenamed("node", "_own"), F.coalesce("group", "node") == F.col("_own"), "left")
+        .select("node", F.coalesce("component", "group").alias("component"))
+        .where("component is not null")
+    )
     return regions.join(large, "component", "left_anti").select("node", "component").unionByName(parts)
 
 
