@@ -163,3 +163,14 @@ def test_rows_that_share_an_id_lose_only_their_own_repeats(make_docs, monkeypatc
 def test_empty_tables(make_docs):
     assert jaccard_join.similar_documents(make_docs([])).count() == 0
     assert suffix_dedup.remove_repeats(make_docs([])).count() == 0
+
+
+def test_copies_of_one_group_give_their_common_bands_once(spark):
+    import pandas as pd
+
+    # made-up bands: 200 near copies of node 7 agree in nine of ten, node 8 has bands of its own
+    rows = [(7, [*range(9), 1000 + i]) for i in range(200)] + [(8, list(range(20, 30)))]
+    signed = spark.createDataFrame(pd.DataFrame(rows, columns=["node", "bands"]), "node bigint, bands array<bigint>").coalesce(1)
+    held = jaccard_join.held_bands(signed, 2, 10).collect()
+    assert len(held) == 7 + 200 + 8
+    assert {tuple(r) for r in held} == {(node, band) for node, bands in rows for band in bands[2:]}

@@ -144,8 +144,26 @@ def bands(percent: int) -> tuple[int, int]:
     return best
 
 
+def held_bands(signed: DataFrame, start: int, stop: int) -> DataFrame:
+    """``node, band`` for the bands from ``start`` to ``stop`` of each row of ``signed`` (node, bands).
+
+    Rows of one node are near copies and agree in most bands. What they agree in is given once for all that
+    lie together, so that a large group of copies does not give all its bands for each copy.
+    """
+
+    def spread(batches):
+        for batch in batches:
+            if len(batch):
+                bands = np.stack(batch["bands"].to_list())[:, start:stop]
+                nodes = np.repeat(batch["node"].to_numpy(), bands.shape[1])
+                yield pd.DataFrame({"node": nodes, "band": bands.ravel()}).drop_duplicates()
+
+    return signed.select("node", "bands").mapInPandas(spread, "node bigint, band bigint")
+
+
 def band_components(held: DataFrame) -> DataFrame:
     """``node, component`` of the nodes of ``held`` (node, band) that share a band with another one."""
+    held = saved(held, "held-bands")
     first = held.groupBy("band").agg(F.min("node").alias("v"), F.max("node").alias("last")).where("v < last")
     pairs = held.join(first, "band").where(F.col("node") != F.col("v")).select(F.col("node").alias("u"), "v")
     pairs = saved(pairs.distinct(), "band-pairs")
@@ -181,11 +199,10 @@ def split_regions(regions: DataFrame, classes: DataFrame, percent: int) -> DataF
     signed = saved(signed, "bands")
     # Near copies agree in most bands. The first few unite them, and they count as one document in the others.
     few = -(-n_bands // FIRST_BANDS)
-    near = band_components(signed.select("node", F.explode(F.slice("bands", 1, few)).alias("band")))
+    near = band_components(held_bands(signed, 0, few))
     near = saved(near.withColumnRenamed("component", "group"), "near-groups")
     grouped = signed.join(near, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    rest = F.explode(F.slice("bands", few + 1, n_bands)).alias("band")
-    united = band_components(grouped.select(F.col("group").alias("node"), rest).distinct())
+    united = band_components(held_bands(grouped.select(F.col("group").alias("node"), "bands"), few, n_bands))
     parts = (
         signed.select("node")
         .join(near, "node", "left")
